@@ -232,15 +232,21 @@ def validate_period_pairs(pairs: DataFrame, id_col: str = "pair_id") -> DataFram
 
 
 def running_totals(facts: DataFrame) -> DataFrame:
-    """Calendar of running totals, one row per day from the day before the first date
-    to the last date.
-
-    Columns: date, then for every day up to and including it: spend (sum), spend_n
-    (non-null spends), conv (sum), conv_n (non-null conversions) and rows (row count).
-    A range sum is then the difference of two lookups.  The calendar is bounded by the
-    table's date span, not by its row count, so it is small enough to broadcast.
+    """Calendar of running totals: for every day from the first to the last date of
+    the table, the totals of all rows dated up to and including it.
+
+    Totals: spend (sum), spend_n (non-null spends), conv (sum), conv_n (non-null
+    conversions) and rows (row count).  A range sum is the difference of two lookups.
+    Days without rows carry the previous day's totals forward.  The calendar is
+    bounded by the table's date span, not its row count, so it is small enough to
+    broadcast; the window over it runs on that small table only.
     """
-    daily = (
+    return _calendar(daily_totals(facts))
+
+
+def daily_totals(facts: DataFrame) -> DataFrame:
+    """Per-day sums and non-null counts of spend and conversions, and row counts."""
+    return (
         facts.where(F.col("date").isNotNull())
         .groupBy("date")
         .agg(
@@ -251,56 +257,79 @@ def running_totals(facts: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("d_rows"),
         )
     )
-    bounds = daily.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    days = bounds.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence(F.date_sub("lo", 1), F.col("hi"))).alias("date")
-    )
-    cal = days.join(daily, "date", "left")
-    w = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    zero_money = F.lit(0).cast(MONEY)
-    return cal.select(
-        "date",
-        F.sum(F.coalesce("d_spend", zero_money)).over(w).cast(MONEY).alias("spend"),
-        F.sum(F.coalesce("d_spend_n", F.lit(0))).over(w).alias("spend_n"),
-        F.sum(F.coalesce("d_conv", F.lit(0))).over(w).alias("conv"),
-        F.sum(F.coalesce("d_conv_n", F.lit(0))).over(w).alias("conv_n"),
-        F.sum(F.coalesce("d_rows", F.lit(0))).over(w).alias("rows"),
-    )
 
 
 _TOTALS = ["spend", "spend_n", "conv", "conv_n", "rows"]
 
 
-def _lookup(requests: DataFrame, calendar: DataFrame, bounds: DataFrame, date_col: str, prefix: str) -> DataFrame:
-    """Adds the running totals as of ``date_col`` (clamped into the calendar)."""
+def _calendar(daily: DataFrame) -> DataFrame:
+    w = Window.orderBy("date")
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    zero_money = F.lit(0).cast(MONEY)
+    cum = daily.select(
+        "date",
+        F.lead("date").over(w).alias("_next"),
+        F.sum(F.coalesce("d_spend", zero_money)).over(running).cast(MONEY).alias("spend"),
+        F.sum("d_spend_n").over(running).alias("spend_n"),
+        F.sum(F.coalesce("d_conv", F.lit(0))).over(running).alias("conv"),
+        F.sum("d_conv_n").over(running).alias("conv_n"),
+        F.sum("d_rows").over(running).alias("rows"),
+    )
+    # Fill the gap up to the next day with rows, so every day of the span is a key.
+    last_day = F.coalesce(F.date_sub("_next", 1), F.col("date"))
+    return cum.select(F.explode(F.sequence(F.col("date"), last_day)).alias("date"), *_TOTALS)
+
+
+def _summary(daily: DataFrame) -> DataFrame:
+    """First and last date and grand totals, one row."""
+    return daily.agg(
+        F.min("date").alias("_lo"),
+        F.max("date").alias("_hi"),
+        F.sum("d_spend").cast(MONEY).alias("_t_spend"),
+        F.sum("d_spend_n").alias("_t_spend_n"),
+        F.sum("d_conv").alias("_t_conv"),
+        F.sum("d_conv_n").alias("_t_conv_n"),
+        F.sum("d_rows").alias("_t_rows"),
+    )
+
+
+def _lookup(requests: DataFrame, calendar: DataFrame, date_col: str, prefix: str) -> DataFrame:
+    """Adds the running totals as of the date in ``date_col``: zero before the first
+    day of the table, the grand total after its last."""
     key = f"_{prefix}_key"
-    clamped = F.least(F.greatest(F.col(date_col), F.col("_cal_lo")), F.col("_cal_hi"))
-    r = requests.withColumn(key, clamped)
-    cal = calendar.select(F.col("date").alias(key), *[F.col(c).alias(f"{prefix}_{c}") for c in _TOTALS])
-    return r.join(F.broadcast(cal), key, "left").drop(key)
+    cal = calendar.select(F.col("date").alias(key), *[F.col(c).alias(f"_{prefix}_{c}") for c in _TOTALS])
+    joined = requests.withColumn(key, F.col(date_col)).join(F.broadcast(cal), key, "left")
+    after_end = F.col(key) > F.col("_hi")
+    for c in _TOTALS:
+        zero = F.lit(0).cast(MONEY) if c == "spend" else F.lit(0).cast("long")
+        fallback = F.when(after_end, F.col(f"_t_{c}")).otherwise(zero)
+        joined = joined.withColumn(f"{prefix}_{c}", F.coalesce(F.col(f"_{prefix}_{c}"), fallback))
+    return joined.drop(key, *[f"_{prefix}_{c}" for c in _TOTALS])
 
 
-def range_sums(requests: DataFrame, calendar: DataFrame, ranges: dict[str, tuple[str, str]]) -> DataFrame:
+def range_sums(requests: DataFrame, daily: DataFrame, ranges: dict[str, tuple[str, str]]) -> DataFrame:
     """For each named (start, end) pair of date columns, adds totals over that
     inclusive range as ``<name>_<total>``; an empty or reversed range gives zeros.
+
+    ``daily`` is the output of ``daily_totals``.  Every lookup reads the same daily
+    aggregate, so Spark computes it once and reuses its exchange.
     """
-    bounds = calendar.agg(F.min("date").alias("_cal_lo"), F.max("date").alias("_cal_hi"))
-    r = requests.crossJoin(F.broadcast(bounds))
+    calendar = _calendar(daily)
+    r = requests.crossJoin(F.broadcast(_summary(daily)))
     for name, (start, end) in ranges.items():
         r = r.withColumn(f"_{name}_before", F.date_sub(F.col(start), 1))
-        r = _lookup(r, calendar, bounds, end, f"_{name}_hi")
-        r = _lookup(r, calendar, bounds, f"_{name}_before", f"_{name}_lo")
+        r = _lookup(r, calendar, end, f"_{name}_hi")
+        r = _lookup(r, calendar, f"_{name}_before", f"_{name}_lo")
         nonempty = F.col(start) <= F.col(end)
         for c in _TOTALS:
-            hi = F.coalesce(F.col(f"_{name}_hi_{c}"), F.lit(0))
-            lo = F.coalesce(F.col(f"_{name}_lo_{c}"), F.lit(0))
             zero = F.lit(0).cast(MONEY) if c == "spend" else F.lit(0).cast("long")
-            r = r.withColumn(f"{name}_{c}", F.when(nonempty, hi - lo).otherwise(zero))
+            diff = F.col(f"_{name}_hi_{c}") - F.col(f"_{name}_lo_{c}")
+            r = r.withColumn(f"{name}_{c}", F.when(nonempty, diff).otherwise(zero))
         r = r.drop(f"_{name}_before", *[f"_{name}_{side}_{c}" for side in ("hi", "lo") for c in _TOTALS])
-    return r.drop("_cal_lo", "_cal_hi")
+    return r.drop("_lo", "_hi", *[f"_t_{c}" for c in _TOTALS])
 
 
-def period_totals(requests: DataFrame, calendar: DataFrame) -> DataFrame:
+def period_totals(requests: DataFrame, daily: DataFrame) -> DataFrame:
     """Totals of each request's first and second period, the first winning on overlap.
 
     ``requests`` needs date columns first_start, first_end, second_start, second_end.
@@ -314,7 +343,7 @@ def period_totals(requests: DataFrame, calendar: DataFrame) -> DataFrame:
     )
     r = range_sums(
         r,
-        calendar,
+        daily,
         {
             "first": ("first_start", "first_end"),
             "_sec": ("second_start", "second_end"),
@@ -330,7 +359,7 @@ def compare_many(pairs: DataFrame, facts: DataFrame, id_col: str = "pair_id") ->
     """The wide comparison for every logged request, with validation errors kept."""
     checked = validate_period_pairs(pairs, id_col)
     valid = checked.where(F.col("error").isNull())
-    totals = period_totals(valid, running_totals(facts))
+    totals = period_totals(valid, daily_totals(facts))
     answered = totals.select(
         id_col,
         *wide_measures(
@@ -390,7 +419,7 @@ def period_metrics_many(pairs: DataFrame, facts: DataFrame, id_col: str = "pair_
     """
     checked = validate_period_pairs(pairs, id_col).join(pairs.select(id_col, "metrics"), id_col)
     parsed = checked.where(F.col("error").isNull() | (F.col("error") != "invalid_date"))
-    totals = period_totals(parsed, running_totals(facts))
+    totals = period_totals(parsed, daily_totals(facts))
     return long_period_values(totals, id_col, _metric_list(F.col("metrics")))
 
 
