@@ -3,12 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space as Python's str.strip() sees it: ASCII controls \t \n \v \f \r, the file,
-# group, record and unit separators, space, next line, no-break space, the Unicode
-# space separators, line and paragraph separators.
+# White space for trimming: ASCII controls \t \n \v \f \r, the file, group, record
+# and unit separators, space, next line, no-break space, the Unicode space separators,
+# line and paragraph separators and the byte-order mark.
 WHITESPACE_CLASS = (
     "[\\t\\n\\x0B\\f\\r\\x1C\\x1D\\x1E\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
-    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{FEFF}]"
 )
 
 

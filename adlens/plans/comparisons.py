@@ -197,7 +197,7 @@ p AS (
   SELECT v.pair_id, v.first_start, v.first_end, v.second_start, v.second_end,
     CASE WHEN pp.metrics IS NULL OR lower(pp.metrics) = 'all'
          THEN ['spend', 'conversions', 'revenue', 'CAC', 'ROAS']
-         ELSE list_transform(string_split(pp.metrics, ','), lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')) END AS wanted
+         ELSE list_transform(string_split(pp.metrics, ','), lambda x: regexp_replace(x, '^[\\s\\x{85}\\p{Z}\\x{FEFF}]+|[\\s\\x{85}\\p{Z}\\x{FEFF}]+$', '', 'g')) END AS wanted
   FROM v JOIN period_pairs pp USING (pair_id)
   WHERE v.error IS NULL OR v.error <> 'invalid_date'
 ),

@@ -94,7 +94,7 @@ def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 _TEXT = ["platform", "account", "campaign", "country", "device", "source_file_name"]
-_TRIMMED = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+_TRIMMED = "regexp_replace({c}, '^[\\s\\x{{85}}\\p{{Z}}\\x{{FEFF}}]+|[\\s\\x{{85}}\\p{{Z}}\\x{{FEFF}}]+$', '', 'g')"
 
 ROW_KPIS_SQL = """
 SELECT *, CAST(conversions * 100 AS BIGINT) AS revenue,
