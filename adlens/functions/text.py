@@ -1,7 +1,11 @@
-"""Text cleanup as native column expressions."""
+"""Text cleanup as column expressions."""
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # White space for trimming: ASCII controls \t \n \v \f \r, the file, group, record
 # and unit separators, space, next line, no-break space, the Unicode space separators,
@@ -17,6 +21,26 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
 
 
+@F.pandas_udf(T.StringType())
+def _fold(texts: pd.Series) -> pd.Series:
+    def one(s):
+        if s is None:
+            return None
+        decomposed = unicodedata.normalize("NFD", s.lower())
+        return "".join(ch for ch in decomposed if unicodedata.category(ch) != "Mn")
+
+    return texts.map(one, na_action="ignore")
+
+
+def fold_text(c: Column) -> Column:
+    """Lower-cases, decomposes canonically and drops combining marks: 'Sé' -> 'se'.
+
+    Spark has no Unicode normalisation function, so this small step runs as a
+    vectorised pandas function over Arrow batches, on the executors.
+    """
+    return _fold(c)
+
+
 def is_blank(c: Column) -> Column:
     """True for null or text that is empty after stripping white space."""
     return c.isNull() | (strip_ws(c) == "")
