@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from adlens.functions.dates import weekday_monday0
+from adlens.operators.ordering import number_rows
 from adlens.schema import DIMENSIONS, SERVING_CATEGORICALS
 
 TRAINING_WINDOW_DAYS = 90
@@ -130,20 +131,9 @@ def one_hot_positions(df: DataFrame, cols: Sequence[str] = tuple(DIMENSIONS)) ->
 
 
 def positions(df: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
-    """Numbers rows 0 .. n-1 in ``order`` (ascending), with a distributed sort.
-
-    The rows are range-partitioned and sorted; each partition's offset comes from a
-    table of per-partition counts, as small as the number of partitions.
-    """
-    ordered = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
-    ordered = ordered.withColumns(
-        {"_part": F.shiftright(F.col("_id"), 33), "_pos": F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))}
-    )
-    counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    out = ordered.join(F.broadcast(offsets), "_part")
-    return out.withColumn(name, (F.col("_offset") + F.col("_pos")).cast("long")).drop("_id", "_part", "_pos", "_offset")
+    """Numbers rows 0 .. n-1 in ``order`` (ascending) with a distributed sort; see
+    ``ordering.number_rows``."""
+    return number_rows(df, order, name)
 
 
 def chronological_positions(rows: DataFrame, order: Sequence[str] = tuple(TRAINING_ORDER)) -> DataFrame:

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adlens.functions.text import is_blank
 from adlens.operators.kpis import with_row_kpis
+from adlens.operators.ordering import number_rows
 from adlens.schema import DATA_COLUMNS, MEASURES
 
 REQUIRED = ["date", "platform", "campaign", "spend", "conversions"]
@@ -150,31 +151,14 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float])
     """Linearly interpolated quantiles at positions p*(n-1) of each column's sorted
     non-null values, computed exactly without gathering a column in one place.
 
-    The stacked (column, value) pairs are range-partitioned and sorted; a row's rank
-    is its partition's offset plus its place in the partition.  Only the rows at the
-    needed ranks are kept.  Returns column_name and q<100p> columns.
+    The stacked (column, value) pairs are numbered in value order per column by a
+    distributed sort (``ordering.number_rows``).  Only the rows at the needed ranks
+    are kept.  Returns column_name and q<100p> columns.
     """
     values = _stacked_measures(df, cols).where(F.col("x").isNotNull())
-    ordered = values.orderBy("column_name", "x").withColumn("_id", F.monotonically_increasing_id())
-    ordered = ordered.withColumns(
-        {"_part": F.shiftright(F.col("_id"), 33), "_pos": F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))}
-    )
-    # Rows per (partition, column): a table as small as partitions x columns.
-    per_part = ordered.groupBy("_part", "column_name").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
-    )
-    w_before = Window.partitionBy("column_name").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    w_col = Window.partitionBy("column_name")
-    offsets = per_part.select(
-        "_part",
-        "column_name",
-        "_first",
-        F.coalesce(F.sum("_n").over(w_before), F.lit(0)).alias("_before"),
-        F.sum("_n").over(w_col).alias("_total"),
-    )
-    ranked = ordered.join(F.broadcast(offsets), ["_part", "column_name"]).select(
-        "column_name", "x", "_total", (F.col("_before") + F.col("_pos") - F.col("_first")).alias("_rank")
-    )
+    ranked = number_rows(values, ["column_name", "x"], "_rank", within="column_name")
+    totals = values.groupBy("column_name").agg(F.count(F.lit(1)).alias("_total"))
+    ranked = ranked.join(F.broadcast(totals), "column_name")
     wanted = []
     for p in probs:
         h = F.lit(p) * (F.col("_total") - 1)
