@@ -22,6 +22,7 @@ from adlens.functions.dates import parse_strict_date
 from adlens.functions.ratios import pct_delta, round_half_up, safe_ratio
 from adlens.functions.text import strip_ws
 from adlens.schema import MONEY, REVENUE_PER_CONVERSION
+from adlens.session import ensure_rdd_checkpoint_dir
 
 DEFAULT_PERIODS = ("2025-05-01", "2025-05-31", "2025-06-01", "2025-06-30")
 
@@ -240,8 +241,12 @@ def running_totals(facts: DataFrame) -> DataFrame:
     Days without rows carry the previous day's totals forward.  The calendar is
     bounded by the table's date span, not its row count, so it is small enough to
     broadcast; the window over it runs on that small table only.
+
+    The calendar is computed once (one scan of the facts) and written to the shared
+    checkpoint folder, so every lookup reads the same small table.
     """
-    return _calendar(daily_totals(facts))
+    ensure_rdd_checkpoint_dir(facts.sparkSession)
+    return _calendar(daily_totals(facts)).checkpoint(eager=True)
 
 
 def daily_totals(facts: DataFrame) -> DataFrame:
@@ -280,86 +285,83 @@ def _calendar(daily: DataFrame) -> DataFrame:
     return cum.select(F.explode(F.sequence(F.col("date"), last_day)).alias("date"), *_TOTALS)
 
 
-def _summary(daily: DataFrame) -> DataFrame:
-    """First and last date and grand totals, one row."""
-    return daily.agg(
+def _summary(calendar: DataFrame) -> DataFrame:
+    """First and last day and the grand totals (those of the last day), one row."""
+    return calendar.agg(
         F.min("date").alias("_lo"),
         F.max("date").alias("_hi"),
-        F.sum("d_spend").cast(MONEY).alias("_t_spend"),
-        F.sum("d_spend_n").alias("_t_spend_n"),
-        F.sum("d_conv").alias("_t_conv"),
-        F.sum("d_conv_n").alias("_t_conv_n"),
-        F.sum("d_rows").alias("_t_rows"),
+        *[F.max_by(c, "date").alias(f"_t_{c}") for c in _TOTALS],
     )
 
 
+def _zero(total: str) -> Column:
+    return F.lit(0).cast(MONEY) if total == "spend" else F.lit(0).cast("long")
+
+
 def _lookup(requests: DataFrame, calendar: DataFrame, date_col: str, prefix: str) -> DataFrame:
-    """Adds the running totals as of the date in ``date_col``: zero before the first
-    day of the table, the grand total after its last."""
+    """Adds ``<prefix>_<total>``: the running totals as of the date in ``date_col``,
+    zero before the first day of the table and the grand total after its last."""
     key = f"_{prefix}_key"
     cal = calendar.select(F.col("date").alias(key), *[F.col(c).alias(f"_{prefix}_{c}") for c in _TOTALS])
-    joined = requests.withColumn(key, F.col(date_col)).join(F.broadcast(cal), key, "left")
-    after_end = F.col(key) > F.col("_hi")
-    for c in _TOTALS:
-        zero = F.lit(0).cast(MONEY) if c == "spend" else F.lit(0).cast("long")
-        fallback = F.when(after_end, F.col(f"_t_{c}")).otherwise(zero)
-        joined = joined.withColumn(f"{prefix}_{c}", F.coalesce(F.col(f"_{prefix}_{c}"), fallback))
-    return joined.drop(key, *[f"_{prefix}_{c}" for c in _TOTALS])
+    joined = requests.join(F.broadcast(cal), F.col(date_col) == F.col(key), "left")
+    after_end = F.col(date_col) > F.col("_hi")
+    values = [
+        F.coalesce(F.col(f"_{prefix}_{c}"), F.when(after_end, F.col(f"_t_{c}")).otherwise(_zero(c))).alias(f"{prefix}_{c}")
+        for c in _TOTALS
+    ]
+    return joined.select(*requests.columns, *values)
 
 
-def range_sums(requests: DataFrame, daily: DataFrame, ranges: dict[str, tuple[str, str]]) -> DataFrame:
+def range_sums(requests: DataFrame, calendar: DataFrame, ranges: dict[str, tuple[str, str]]) -> DataFrame:
     """For each named (start, end) pair of date columns, adds totals over that
     inclusive range as ``<name>_<total>``; an empty or reversed range gives zeros.
 
-    ``daily`` is the output of ``daily_totals``.  Every lookup reads the same daily
-    aggregate, so Spark computes it once and reuses its exchange.
+    ``calendar`` is the output of ``running_totals``; each lookup is a broadcast
+    equi-join on one date, so a request costs the same however long its ranges are.
     """
-    calendar = _calendar(daily)
-    r = requests.crossJoin(F.broadcast(_summary(daily)))
+    befores = {f"_{name}_before": F.date_sub(F.col(start), 1) for name, (start, _) in ranges.items()}
+    r = requests.crossJoin(F.broadcast(_summary(calendar))).select("*", *[v.alias(k) for k, v in befores.items()])
     for name, (start, end) in ranges.items():
-        r = r.withColumn(f"_{name}_before", F.date_sub(F.col(start), 1))
         r = _lookup(r, calendar, end, f"_{name}_hi")
         r = _lookup(r, calendar, f"_{name}_before", f"_{name}_lo")
+    sums = []
+    for name, (start, end) in ranges.items():
         nonempty = F.col(start) <= F.col(end)
         for c in _TOTALS:
-            zero = F.lit(0).cast(MONEY) if c == "spend" else F.lit(0).cast("long")
             diff = F.col(f"_{name}_hi_{c}") - F.col(f"_{name}_lo_{c}")
-            r = r.withColumn(f"{name}_{c}", F.when(nonempty, diff).otherwise(zero))
-        r = r.drop(f"_{name}_before", *[f"_{name}_{side}_{c}" for side in ("hi", "lo") for c in _TOTALS])
-    return r.drop("_lo", "_hi", *[f"_t_{c}" for c in _TOTALS])
+            sums.append(F.when(nonempty, diff).otherwise(_zero(c)).alias(f"{name}_{c}"))
+    return r.select(*requests.columns, *sums)
 
 
-def period_totals(requests: DataFrame, daily: DataFrame) -> DataFrame:
+def period_totals(requests: DataFrame, calendar: DataFrame) -> DataFrame:
     """Totals of each request's first and second period, the first winning on overlap.
 
     ``requests`` needs date columns first_start, first_end, second_start, second_end.
     Adds first_<total> and second_<total> for spend, spend_n, conv, conv_n and rows.
     """
-    r = requests.withColumns(
-        {
-            "_ov_start": F.greatest("second_start", "first_start"),
-            "_ov_end": F.least("second_end", "first_end"),
-        }
+    r = requests.select(
+        "*",
+        F.greatest("second_start", "first_start").alias("_ov_start"),
+        F.least("second_end", "first_end").alias("_ov_end"),
     )
     r = range_sums(
         r,
-        daily,
+        calendar,
         {
             "first": ("first_start", "first_end"),
             "_sec": ("second_start", "second_end"),
             "_ov": ("_ov_start", "_ov_end"),
         },
     )
-    for c in _TOTALS:
-        r = r.withColumn(f"second_{c}", F.col(f"_sec_{c}") - F.col(f"_ov_{c}"))
-    return r.drop("_ov_start", "_ov_end", *[f"_{p}_{c}" for p in ("sec", "ov") for c in _TOTALS])
+    second = [(F.col(f"_sec_{c}") - F.col(f"_ov_{c}")).alias(f"second_{c}") for c in _TOTALS]
+    return r.select(*requests.columns, *[f"first_{c}" for c in _TOTALS], *second)
 
 
 def compare_many(pairs: DataFrame, facts: DataFrame, id_col: str = "pair_id") -> DataFrame:
     """The wide comparison for every logged request, with validation errors kept."""
     checked = validate_period_pairs(pairs, id_col)
     valid = checked.where(F.col("error").isNull())
-    totals = period_totals(valid, daily_totals(facts))
+    totals = period_totals(valid, running_totals(facts))
     answered = totals.select(
         id_col,
         *wide_measures(
@@ -419,7 +421,7 @@ def period_metrics_many(pairs: DataFrame, facts: DataFrame, id_col: str = "pair_
     """
     checked = validate_period_pairs(pairs, id_col).join(pairs.select(id_col, "metrics"), id_col)
     parsed = checked.where(F.col("error").isNull() | (F.col("error") != "invalid_date"))
-    totals = period_totals(parsed, daily_totals(facts))
+    totals = period_totals(parsed, running_totals(facts))
     return long_period_values(totals, id_col, _metric_list(F.col("metrics")))
 
 

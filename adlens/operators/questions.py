@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.text import fold_text
-from adlens.operators.periods import daily_totals, long_period_values, period_totals
+from adlens.operators.periods import long_period_values, period_totals, running_totals
 
 # Month names understood in questions, English then Spanish, with their month number.
 MONTHS = {
@@ -122,7 +122,7 @@ def answer_questions(questions: DataFrame, facts: DataFrame, id_col: str = "ques
     """Per-period totals and unrounded ratios for the metrics each resolvable question
     asks about, one row per question, non-empty period and metric."""
     resolved = resolve_questions(questions, id_col).where(F.col("kind").isNotNull())
-    totals = period_totals(resolved, daily_totals(facts))
+    totals = period_totals(resolved, running_totals(facts))
     all_metrics = F.array(*[F.lit(m) for m in ["spend", "conversions", "revenue", "CAC", "ROAS"]])
     wanted = F.when(F.array_contains("metrics", "all"), all_metrics).otherwise(F.col("metrics"))
     return long_period_values(totals, id_col, wanted)

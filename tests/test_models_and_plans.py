@@ -41,11 +41,13 @@ def test_serving_model_learns_saves_and_scores_unseen_labels(spark, planted):
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "roas")
     serving.save(model, codes, path)
     loaded, loaded_codes = serving.load(spark, path)
-    unseen = planted.limit(20).withColumn("platform", F.lit("Pinterest")).withColumn("account", F.lit("new"))
-    batch = planted.limit(50).unionByName(unseen)
-    a = serving.predict(model, codes, batch).select("prediction").collect()
-    b = serving.predict(loaded, loaded_codes, batch).select("prediction").collect()
-    assert a == b
+    ordered = planted.orderBy("date", "platform", "spend")
+    unseen = ordered.limit(20).withColumn("platform", F.lit("Pinterest")).withColumn("account", F.lit("new"))
+    batch = ordered.limit(50).unionByName(unseen)
+    keys = ["date", "platform", "account", "spend"]
+    a = serving.predict(model, codes, batch).select(*keys, "prediction").orderBy(*keys).collect()
+    b = serving.predict(loaded, loaded_codes, batch).select(*keys, "prediction").orderBy(*keys).collect()
+    assert len(a) == 70 and a == b
     assert all(r["prediction"] is not None for r in b)
 
 
@@ -101,13 +103,13 @@ def test_daily_rollup_aggregates_before_the_shuffle(spark, small_dir):
 
 
 def test_many_requests_read_the_facts_once(spark, small_dir):
+    # The running-totals calendar is built by one job over the facts and materialised;
+    # the answering plan itself only joins requests to that small table.
     df = comparisons.compare_many(spark, small_dir)
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
-    facts_scans = final.count("spend_facts.parquet")
-    reused = final.count("ReusedExchange")
-    assert reused >= 5, final[:2000]
-    assert facts_scans >= 1
+    assert "spend_facts" not in final
+    assert final.count("BroadcastHashJoin") >= 6
 
 
 def test_wide_comparison_is_one_row_even_when_empty(spark, small_dir):
