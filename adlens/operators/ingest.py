@@ -22,10 +22,27 @@ from adlens.schema import COUNT_MEASURES, DATA_COLUMNS, DIMENSIONS, FACT_COLUMNS
 INVALID_DATE = "invalid_date"
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spreads an under-partitioned input over the cluster before per-row parsing.
+
+    Parsing is CPU work per line with no shuffle of its own; when the scan yields
+    fewer partitions than the session's parallelism (a few large files or row groups),
+    a round-robin repartition lets every core parse.  Inputs that already have enough
+    partitions, as any large table does, are left as they are.  Streaming inputs are
+    left as they are too.
+    """
+    if lines.isStreaming:
+        return lines
+    parallelism = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < parallelism:
+        return lines.repartition(parallelism)
+    return lines
+
+
 def normalize_raw(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed values of every raw line, with ``valid`` false when the date field holds
     something that is not a real yyyy-M-d date.  ``keep`` names extra columns to carry."""
-    return lines.select(
+    return spread(lines).select(
         "file_name",
         "line_no",
         *keep,
@@ -148,7 +165,7 @@ def raw_csv_profile(lines: DataFrame) -> DataFrame:
             F.count_if(nonblank & (strip_ws(x) != x)).alias(f"n_padded__{c}"),
             F.count_if(nonblank & _parsed_is_null(c)).alias(f"n_unparseable__{c}"),
         ]
-    wide = lines.agg(*aggs)
+    wide = spread(lines).agg(*aggs)
     stats = ["n_null", "n_blank", "n_padded", "n_unparseable"]
     rows = F.explode(
         F.array(
