@@ -79,8 +79,9 @@ def label_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Label dictionaries: (column_name, label, code) with each column's distinct
     labels numbered 0, 1, ... in code-point order.  Nulls are not labels.
 
-    The distinct (column, label) pairs are found with one shuffle; only that small
-    table is ranked.
+    The distinct (column, label) pairs are found with one shuffle and numbered by a
+    distributed sort, so a column with very many labels (campaigns, accounts) is not
+    ranked in one task.
     """
     pairs = df.select(
         F.explode(
@@ -88,8 +89,8 @@ def label_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         ).alias("p")
     ).select("p.*")
     labels = pairs.where(F.col("label").isNotNull()).distinct()
-    w = Window.partitionBy("column_name").orderBy("label")
-    return labels.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
+    coded = number_rows(labels, ["column_name", "label"], "code", within="column_name")
+    return coded.select("column_name", "label", F.col("code").cast("int").alias("code"))
 
 
 def encode_labels(df: DataFrame, codes: DataFrame, cols: Sequence[str], unseen: int = -1, suffix: str = "_code") -> DataFrame:
