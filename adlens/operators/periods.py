@@ -182,17 +182,21 @@ def period_metrics(
     second_start=DEFAULT_PERIODS[2],
     second_end=DEFAULT_PERIODS[3],
     metrics: str | None = "all",
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Long comparison: one row per non-empty period with unrounded CAC and ROAS."""
+    """Long comparison: one row per non-empty period (per segment of ``by``) with
+    unrounded CAC and ROAS."""
+    by = list(by)
     label = period_label(first_start, first_end, second_start, second_end)
     rows = facts.where(in_either_range(first_start, first_end, second_start, second_end))
     sums = (
-        rows.select(label.alias("period"), "spend", "conversions")
+        rows.select(*by, label.alias("period"), "spend", "conversions")
         .where(F.col("period").isNotNull())
-        .groupBy("period")
+        .groupBy(*by, "period")
         .agg(F.sum("spend").cast(MONEY).alias("spend"), F.sum("conversions").cast("long").alias("conversions"))
     )
     out = sums.select(
+        *by,
         "period",
         "spend",
         "conversions",
@@ -200,7 +204,7 @@ def period_metrics(
         safe_ratio("spend", "conversions").alias("CAC"),
         safe_ratio(F.col("conversions") * REVENUE_PER_CONVERSION, "spend").alias("ROAS"),
     )
-    return select_metrics(out, metrics)
+    return select_metrics(out, metrics, key_cols=(*by, "period"))
 
 
 # ---------------------------------------------------------------------------

@@ -54,6 +54,24 @@ def table_status(
     return out
 
 
+def catalog_table_status(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """The same report for catalog tables ('db.name'): existence from the catalog,
+    row counts by a scan of each existing table."""
+    parts = []
+    for name in names:
+        if spark.catalog.tableExists(name):
+            counted = spark.table(name).agg(F.count(F.lit(1)).alias("num_rows"))
+            parts.append(counted.select(F.lit(name).alias("table_name"), F.lit(True).alias("exists"), "num_rows"))
+        else:
+            parts.append(
+                spark.createDataFrame([(name, False, None)], "table_name string, exists boolean, num_rows bigint")
+            )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 # ---------------------------------------------------------------------------
 # The same results in plain SQL (DuckDB dialect).
 # ---------------------------------------------------------------------------
