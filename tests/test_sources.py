@@ -44,8 +44,8 @@ def test_json_documents_keep_nulls(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "docs")
     df = spark.createDataFrame([(1, '{"a": 1, "b": null}')], "id long, document string")
     exports.write_json_documents(df, "document", out)
-    text = [open(os.path.join(out, f)).read() for f in os.listdir(out) if f.endswith(".json")][0]
-    assert json.loads(text) == {"id": 1, "document": {"a": 1, "b": None}}
+    lines = [line for f in os.listdir(out) if f.endswith(".json") for line in open(os.path.join(out, f)) if line.strip()]
+    assert [json.loads(line) for line in lines] == [{"id": 1, "document": {"a": 1, "b": None}}]
 
 
 def test_table_status_of_missing_and_present_tables(spark, small_dir):
