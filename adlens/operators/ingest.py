@@ -97,10 +97,15 @@ def _null_safe_key(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Co
 def missing_from(batch: DataFrame, target: DataFrame, cols: Sequence[str] = DATA_COLUMNS) -> DataFrame:
     """Rows of ``batch`` whose ``cols`` do not occur in ``target`` (nulls equal).
 
-    A hash anti join: both sides shuffle on the tuple, so it scales with the table and
-    needs no broadcast.
+    Only target rows dated on one of the batch's days (null included) can match, so
+    the target is first cut to those days by a semi join with the batch's distinct
+    dates; that date list is bounded by the calendar span, and is broadcast.  The
+    remaining rows meet the batch in a shuffled anti join on the whole tuple.
     """
-    t = target.select(*cols).distinct()
+    days = batch.select("date").distinct()
+    t = target.select(*cols)
+    if "date" in cols:
+        t = t.join(F.broadcast(days), t["date"].eqNullSafe(days["date"]), "left_semi")
     return batch.join(t, _null_safe_key(batch, t, cols), "left_anti")
 
 
