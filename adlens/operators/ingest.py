@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,19 +121,38 @@ def new_rows(lines: DataFrame, target: DataFrame, load_time: Column | None = Non
     return stamp(missing_from(batch_tuples(lines), target), load_time)
 
 
+QUARANTINE_SCHEMA = "file_name string, line_no int, raw_date string, reason string"
+
+
+def quarantine(spark: SparkSession, lines: DataFrame, quarantine_path: str) -> None:
+    """Appends the refused lines of ``lines`` that the quarantine table does not hold
+    yet (matched on file and line), so reloading a batch adds no second copy."""
+    refused = rejected_rows(lines).dropDuplicates(["file_name", "line_no"])
+    try:
+        held = spark.read.parquet(quarantine_path).select("file_name", "line_no")
+        refused = refused.join(held, ["file_name", "line_no"], "left_anti")
+    except AnalysisException:
+        pass
+    refused.write.mode("append").parquet(quarantine_path)
+
+
 def append_new(
     spark: SparkSession,
     lines: DataFrame,
     target_path: str,
     staging_root: str,
     target_format: str = "parquet",
+    quarantine_path: str | None = None,
 ) -> DataFrame:
     """Appends the tuples of ``lines`` that the table at ``target_path`` lacks.
 
     The new rows are written to a fresh staging folder under ``staging_root`` first,
-    so the anti join never reads a table it is writing, and then appended.  Returns
-    the appended rows, read back from staging.
+    so the anti join never reads a table it is writing, and then appended.  Refused
+    lines go to ``quarantine_path`` when given.  Returns the appended rows, read back
+    from staging.
     """
+    if quarantine_path:
+        quarantine(spark, lines, quarantine_path)
     target = spark.read.format(target_format).load(target_path)
     staged = new_rows(lines, target)
     staging = f"{staging_root.rstrip('/')}/staging-{uuid.uuid4().hex}"

@@ -19,16 +19,24 @@ from adlens.session import new_path, shared_dir
 LOAD_SUMMARY_SCHEMA = "target string, created boolean, rows_before bigint, rows_loaded bigint, rows_rejected bigint"
 
 
-def csv_ingest(spark: SparkSession, lines: DataFrame, target_path: str, staging_root: str | None = None) -> DataFrame:
+def csv_ingest(
+    spark: SparkSession,
+    lines: DataFrame,
+    target_path: str,
+    staging_root: str | None = None,
+    quarantine_path: str | None = None,
+) -> DataFrame:
     """Loads raw export lines into the fact table at ``target_path``.
 
-    Lines are parsed by the loader's rules; lines with an invalid date are left out
-    (see ``ingest.rejected_rows``); repeats collapse; tuples already in the target are
+    Lines are parsed by the loader's rules; lines with an invalid date are kept out and
+    recorded in the quarantine table with reason 'invalid_date' (by default
+    ``<target>_quarantine``); repeats collapse; tuples already in the target are
     skipped; the rest are stamped with this job's start time and appended.  Returns
     the appended rows.
     """
     staging = staging_root or f"{shared_dir(spark)}/staging"
-    return ingest.append_new(spark, lines, target_path, staging)
+    held = quarantine_path or f"{target_path.rstrip('/')}_quarantine"
+    return ingest.append_new(spark, lines, target_path, staging, quarantine_path=held)
 
 
 def _ddl() -> str:

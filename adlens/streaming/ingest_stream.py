@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.operators.ingest import batch_tuples, missing_from, stamp
+from adlens.operators.ingest import batch_tuples, missing_from, rejected_rows, stamp
 from adlens.schema import FACT_COLUMNS, RAW_LINE_SCHEMA
 
 
@@ -52,22 +52,26 @@ def incremental_ingest(
     checkpoint_dir: str,
     files_per_batch: int | None = None,
     source_format: str = "parquet",
+    quarantine_root: str | None = None,
 ):
     """Starts the stream; processes every available file, then stops.
 
-    Returns the finished ``StreamingQuery``.  ``read_loaded`` gives what it wrote.
+    Refused lines of each batch go to ``quarantine_root/batch=N`` (by default beside
+    the load folders), overwritten as a whole like the batch's load folder.  Returns
+    the finished ``StreamingQuery``.  ``read_loaded`` gives what it wrote.
     """
     reader = spark.readStream.schema(RAW_LINE_SCHEMA).format(source_format)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     lines = reader.load(landing_dir)
+    held_root = quarantine_root or f"{loads_root.rstrip('/')}_quarantine"
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         target_dir = _load_dir(loads_root, batch_id)
-        known = spark.read.parquet(base_table).select(*FACT_COLUMNS)
-        for other in _existing_loads(spark, loads_root, target_dir):
-            known = known.unionByName(spark.read.parquet(other).select(*FACT_COLUMNS))
-        fresh = stamp(missing_from(batch_tuples(batch), known))
+        rejected_rows(batch).write.mode("overwrite").parquet(_load_dir(held_root, batch_id))
+        # The base table and every committed load folder but this batch's own.
+        known = spark.read.parquet(base_table, *_existing_loads(spark, loads_root, target_dir))
+        fresh = stamp(missing_from(batch_tuples(batch), known.select(*FACT_COLUMNS)))
         fresh.write.mode("overwrite").parquet(target_dir)
 
     query = (

@@ -119,3 +119,13 @@ def test_many_pairs_equal_single_comparisons(spark, loaded):
 def test_month_bounds():
     assert periods.month_bounds("2025-01") == (dt.date(2024, 12, 1), dt.date(2024, 12, 31), dt.date(2025, 1, 1), dt.date(2025, 1, 31))
     assert periods.month_bounds("2024-03")[1] == dt.date(2024, 2, 29)
+
+
+def test_refused_lines_are_quarantined_once(spark, lines):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    target = os.path.join(root, "facts")
+    spark.createDataFrame([], FACT_SCHEMA).write.parquet(target)
+    warehouse.csv_ingest(spark, lines, target)
+    warehouse.csv_ingest(spark, lines, target)
+    held = spark.read.parquet(target + "_quarantine").collect()
+    assert [(r["raw_date"], r["reason"]) for r in held] == [("not-a-date", "invalid_date")]
