@@ -127,9 +127,7 @@ def _better(a, b, tol: float) -> bool:
     return (a[1], a[2]) < (b[1], b[2])
 
 
-SEGMENT_FIELDS = (
-    "segment int, start_pos int, end_pos int, start_date date, end_date date, n_days int, mean_cac double"
-)
+SEGMENT_FIELDS = "segment int, start_pos int, end_pos int, start_date date, end_date date, n_days int"
 
 
 def changepoints(
@@ -140,11 +138,14 @@ def changepoints(
     min_size: int = 2,
     jump: int = 5,
 ) -> DataFrame:
-    """Segments between mean shifts of each series, one row per segment."""
+    """Segments between mean shifts of each series, one row per segment, with the
+    segment's mean in ``mean_<value>``."""
     keys = list(keys)
+    mean_col = f"mean_{value}"
     series = daily.where(F.col(value).isNotNull()).select(*keys, "date", F.col(value).cast("double").alias("v"))
     key_schema = ", ".join(f"{k} {daily.schema[k].dataType.simpleString()}" for k in keys)
-    schema = f"{key_schema}, {SEGMENT_FIELDS}" if keys else SEGMENT_FIELDS
+    fields = f"{SEGMENT_FIELDS}, {mean_col} double"
+    schema = f"{key_schema}, {fields}" if keys else fields
 
     def segment(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date", kind="mergesort").reset_index(drop=True)
@@ -160,11 +161,12 @@ def changepoints(
                     "start_date": pdf["date"].iloc[start],
                     "end_date": pdf["date"].iloc[end - 1],
                     "n_days": end - start,
-                    "mean_cac": float(chunk.mean()),
+                    mean_col: float(chunk.mean()),
                 }
             )
             start = end
-        out = pd.DataFrame(rows, columns=["segment", "start_pos", "end_pos", "start_date", "end_date", "n_days", "mean_cac"])
+        columns = ["segment", "start_pos", "end_pos", "start_date", "end_date", "n_days", mean_col]
+        out = pd.DataFrame(rows, columns=columns)
         for k in keys:
             out.insert(keys.index(k), k, pdf[k].iloc[0] if len(pdf) else None)
         return out
@@ -179,37 +181,39 @@ def changepoints(
 # Periodogram
 # ---------------------------------------------------------------------------
 
-PERIODOGRAM_SCHEMA = "series string, k int, frequency double, period_days double, power double"
+PERIODOGRAM_FIELDS = "series string, k int, frequency double, period_days double, power double"
 
 
-def _periodogram(pdf: pd.DataFrame) -> pd.DataFrame:
+def _spectrum(pdf: pd.DataFrame, keys: Sequence[str]) -> pd.DataFrame:
+    columns = [*keys, "series", "k", "frequency", "period_days", "power"]
     pdf = pdf.sort_values("date", kind="mergesort")
     x = pdf["v"].to_numpy(dtype=float)
     n = len(x)
     k = np.arange(1, n // 2 + 1)
     if n == 0 or len(k) == 0:
-        return pd.DataFrame(columns=["series", "k", "frequency", "period_days", "power"])
+        return pd.DataFrame(columns=columns)
     spectrum = np.fft.fft(x - x.mean())
     power = np.abs(spectrum[k]) ** 2 / n
-    return pd.DataFrame(
-        {
-            "series": pdf["series"].iloc[0],
-            "k": k.astype("int32"),
-            "frequency": k / n,
-            "period_days": n / k,
-            "power": power,
-        }
-    )
+    out = pd.DataFrame({"k": k.astype("int32"), "frequency": k / n, "period_days": n / k, "power": power})
+    for name in [*keys, "series"]:
+        out[name] = pdf[name].iloc[0]
+    return out[columns]
 
 
-def periodogram(daily: DataFrame, values: Sequence[str] = ("cac", "roas")) -> DataFrame:
+def periodogram(daily: DataFrame, values: Sequence[str] = ("cac", "roas"), keys: Sequence[str] = ()) -> DataFrame:
     """Power of each frequency k/n (k = 1 .. n/2) of each mean-removed daily series,
-    with null days removed.  One series per call of a vectorised FFT."""
+    with null days removed, per key of ``keys``.  One series per call of a
+    vectorised FFT; a series is one key's days, bounded by the calendar span."""
+    keys = list(keys)
     long = daily.select(
+        *keys,
         "date",
         F.explode(
             F.array(*[F.struct(F.lit(v).alias("series"), F.col(v).cast("double").alias("v")) for v in values])
         ).alias("p"),
-    ).select("date", "p.series", "p.v")
+    ).select(*keys, "date", "p.series", "p.v")
     long = long.where(F.col("v").isNotNull())
-    return long.groupBy("series").applyInPandas(_periodogram, PERIODOGRAM_SCHEMA)
+    key_schema = "".join(f"{k} {daily.schema[k].dataType.simpleString()}, " for k in keys)
+    return long.groupBy(*keys, "series").applyInPandas(
+        lambda pdf: _spectrum(pdf, keys), f"{key_schema}{PERIODOGRAM_FIELDS}"
+    )

@@ -33,6 +33,13 @@ def month_over_month_by_segment(spark: SparkSession, base_dir: str) -> DataFrame
     return periods.month_over_month(tables.facts(spark, base_dir), "2025-06", by=["platform"])
 
 
+def period_metrics_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """May against June 2025 in long form per platform, unrounded, all metrics."""
+    return periods.period_metrics(
+        tables.facts(spark, base_dir), *periods.DEFAULT_PERIODS, metrics="all", by=["platform"]
+    )
+
+
 def compare_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     """May against June 2025 per platform, country and device."""
     return periods.compare_periods(
@@ -135,6 +142,20 @@ FROM (
 ) t WHERE period IS NOT NULL GROUP BY period
 """
 
+PERIOD_METRICS_BY_SEGMENT_SQL = """
+SELECT platform, period, CAST(SUM(spend) AS DECIMAL(38,9)) AS spend, CAST(SUM(conversions) AS BIGINT) AS conversions,
+  CAST(SUM(conversions) * 100 AS BIGINT) AS revenue,
+  SUM(spend)::DOUBLE / NULLIF(SUM(conversions), 0) AS CAC,
+  SUM(conversions) * 100.0 / NULLIF(SUM(spend)::DOUBLE, 0) AS ROAS
+FROM (
+  SELECT platform,
+         CASE WHEN date BETWEEN DATE '2025-05-01' AND DATE '2025-05-31' THEN 'first'
+              WHEN date BETWEEN DATE '2025-06-01' AND DATE '2025-06-30' THEN 'second' END AS period,
+         spend, conversions
+  FROM spend_facts
+) t WHERE period IS NOT NULL GROUP BY platform, period
+"""
+
 AVAILABLE_MONTHS_SQL = """
 SELECT CAST(date_trunc('month', date) AS DATE) AS data_month, MIN(date) AS month_start, MAX(date) AS month_end,
   COUNT(*) AS record_count, COUNT(*) OVER () AS total_months

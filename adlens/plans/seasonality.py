@@ -32,10 +32,22 @@ def changepoints_by_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
     return timeseries.changepoints(daily, "cac", keys=["campaign"])
 
 
+def changepoints_roas_by_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean shifts of daily ROAS per campaign: the efficiency side of the CAC search."""
+    daily = kpis.daily_kpis(tables.facts(spark, base_dir), by=["campaign"])
+    return timeseries.changepoints(daily, "roas", keys=["campaign"])
+
+
 def periodogram(spark: SparkSession, base_dir: str) -> DataFrame:
     return timeseries.periodogram(kpis.daily_kpis(tables.facts(spark, base_dir)), ["cac", "roas"])
 
 
+def periodogram_by_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cycle strength of daily CAC and ROAS for every campaign at once."""
+    daily = kpis.daily_kpis(tables.facts(spark, base_dir), by=["campaign"])
+    return timeseries.periodogram(daily, ["cac", "roas"], keys=["campaign"])
+
+
 # ---------------------------------------------------------------------------
 # The same results in plain SQL (DuckDB dialect).
 # ---------------------------------------------------------------------------
@@ -102,25 +114,30 @@ FROM g JOIN ph USING (weekday) CROSS JOIN pm
 """
 )
 
-PERIODOGRAM_SQL = (
-    """
-WITH d AS ("""
-    + _DAILY.format(key="")
-    + """),
+_PERIODOGRAM = """
+WITH d AS ({daily}),
 l AS (
-  SELECT 'cac' AS series, date, cac AS v FROM d WHERE cac IS NOT NULL
-  UNION ALL SELECT 'roas', date, roas FROM d WHERE roas IS NOT NULL
+  SELECT {key} 'cac' AS series, date, cac AS v FROM d WHERE cac IS NOT NULL
+  UNION ALL SELECT {key} 'roas', date, roas FROM d WHERE roas IS NOT NULL
 ),
 x AS (
-  SELECT series, ROW_NUMBER() OVER (PARTITION BY series ORDER BY date) - 1 AS t,
-    v - AVG(v) OVER (PARTITION BY series) AS v, COUNT(*) OVER (PARTITION BY series) AS n
+  SELECT {key} series, ROW_NUMBER() OVER (PARTITION BY {key} series ORDER BY date) - 1 AS t,
+    v - AVG(v) OVER (PARTITION BY {key} series) AS v, COUNT(*) OVER (PARTITION BY {key} series) AS n
   FROM l
 ),
-k AS (SELECT series, n, UNNEST(range(1, n // 2 + 1)) AS k FROM (SELECT DISTINCT series, n FROM x))
-SELECT k.series, CAST(k.k AS INTEGER) AS k, k.k / k.n AS frequency, k.n / k.k AS period_days,
+k AS (SELECT {key} series, n, UNNEST(range(1, n // 2 + 1)) AS k FROM (SELECT DISTINCT {key} series, n FROM x))
+SELECT {kkey} k.series, CAST(k.k AS INTEGER) AS k, k.k / k.n AS frequency, k.n / k.k AS period_days,
   (POWER(SUM(x.v * COS(2 * PI() * k.k * x.t / k.n)), 2) + POWER(SUM(x.v * SIN(2 * PI() * k.k * x.t / k.n)), 2)) / k.n
     AS power
-FROM k JOIN x USING (series)
-GROUP BY k.series, k.k, k.n
+FROM k JOIN x ON k.series = x.series {join}
+GROUP BY {kkey} k.series, k.k, k.n
 """
+
+PERIODOGRAM_SQL = _PERIODOGRAM.format(daily=_DAILY.format(key=""), key="", kkey="", join="")
+
+PERIODOGRAM_BY_CAMPAIGN_SQL = _PERIODOGRAM.format(
+    daily=_DAILY.format(key="campaign,"),
+    key="campaign,",
+    kkey="k.campaign,",
+    join="AND k.campaign IS NOT DISTINCT FROM x.campaign",
 )

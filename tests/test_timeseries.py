@@ -93,3 +93,44 @@ def test_periodogram_peaks_at_weekly_frequency(spark):
     df = spark.createDataFrame(rows, "date date, cac double, roas double")
     out = timeseries.periodogram(df, ["cac"]).orderBy("power", ascending=False).first()
     assert out["k"] == 10 and out["period_days"] == pytest.approx(7)
+
+
+def test_changepoints_name_the_mean_after_the_series(spark):
+    rows = [("a", dt.date(2024, 1, 1) + dt.timedelta(days=i), 2.0 if i < 15 else 5.0) for i in range(30)]
+    rows += [(None, dt.date(2024, 1, 1) + dt.timedelta(days=i), 1.0) for i in range(3)]
+    df = spark.createDataFrame(rows, "campaign string, date date, roas double")
+    out = timeseries.changepoints(df, "roas", keys=["campaign"]).orderBy("campaign", "segment").collect()
+    assert "mean_roas" in out[0].asDict() and "mean_cac" not in out[0].asDict()
+    assert [(r["campaign"], r["end_pos"], r["mean_roas"]) for r in out] == [
+        (None, 3, 1.0),
+        ("a", 15, 2.0),
+        ("a", 30, 5.0),
+    ]
+
+
+def test_periodogram_per_key_matches_a_direct_transform(spark):
+    # Two made-up series of different lengths, one with a missing day.
+    rows = []
+    for key, n in [("a", 21), ("b", 16)]:
+        for i in range(n):
+            if key == "b" and i == 5:
+                continue
+            rows.append((key, dt.date(2024, 3, 1) + dt.timedelta(days=i), float((i * 7919 + len(key)) % 13), 1.0 + i))
+    df = spark.createDataFrame(rows, "campaign string, date date, cac double, roas double")
+    got = {
+        (r["campaign"], r["series"], r["k"]): r["power"]
+        for r in timeseries.periodogram(df, ["cac", "roas"], keys=["campaign"]).collect()
+    }
+    want = {}
+    for key in ["a", "b"]:
+        for series, col in [("cac", 2), ("roas", 3)]:
+            x = np.array([r[col] for r in sorted(rows) if r[0] == key])
+            x = x - x.mean()
+            n = len(x)
+            for k in range(1, n // 2 + 1):
+                t = np.arange(n)
+                re, im = np.sum(x * np.cos(2 * np.pi * k * t / n)), np.sum(x * np.sin(2 * np.pi * k * t / n))
+                want[(key, series, k)] = (re * re + im * im) / n
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert got[k] == pytest.approx(v, abs=1e-9)
