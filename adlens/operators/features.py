@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from adlens.functions.dates import weekday_monday0
+from adlens.operators.joins import attach_row
 from adlens.operators.ordering import number_rows
 from adlens.schema import DIMENSIONS, SERVING_CATEGORICALS
 
@@ -34,7 +35,7 @@ def training_set(facts: DataFrame, as_of=None, observation: Observation | None =
     many, as ``dropped_missing_features``, once the result is computed.
     """
     if as_of is None:
-        rows = facts.crossJoin(F.broadcast(latest_date(facts)))
+        rows = attach_row(facts, latest_date(facts))
         as_of_col = F.col("as_of")
     else:
         rows = facts
@@ -126,7 +127,7 @@ def one_hot_positions(df: DataFrame, cols: Sequence[str] = tuple(DIMENSIONS)) ->
     )
     out = encode_labels(df, placed.select("column_name", "label", F.col("pos").alias("code")), cols, suffix="_pos")
     size = placed.agg(F.max("size").cast("int").alias("size"))
-    out = out.crossJoin(F.broadcast(size))
+    out = attach_row(out, size)
     hot = F.array_sort(F.array(*[F.col(f"{c}_pos") for c in cols]))
     return out.withColumn("hot", hot).drop(*[f"{c}_pos" for c in cols])
 
@@ -144,7 +145,7 @@ def chronological_positions(rows: DataFrame, order: Sequence[str] = tuple(TRAINI
 
 
 def _with_count(df: DataFrame) -> DataFrame:
-    return df.crossJoin(F.broadcast(df.agg(F.count(F.lit(1)).alias("_n"))))
+    return attach_row(df, df.agg(F.count(F.lit(1)).alias("_n")))
 
 
 def time_split(ranked: DataFrame, train_fraction: float = 0.8, max_test_rows: int | None = None) -> DataFrame:

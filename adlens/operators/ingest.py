@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions import parsing
 from adlens.functions.text import strip_ws
+from adlens.operators.joins import broadcast_if_small
 from adlens.schema import COUNT_MEASURES, DATA_COLUMNS, DIMENSIONS, FACT_COLUMNS, RAW_FIELDS
 
 INVALID_DATE = "invalid_date"
@@ -100,13 +101,16 @@ def missing_from(batch: DataFrame, target: DataFrame, cols: Sequence[str] = DATA
 
     Only target rows dated on one of the batch's days (null included) can match, so
     the target is first cut to those days by a semi join with the batch's distinct
-    dates; that date list is bounded by the calendar span, and is broadcast.  The
-    remaining rows meet the batch in a shuffled anti join on the whole tuple.
+    dates.  That date list is bounded by the calendar span and is broadcast after a
+    check of its row count (so the cut is a map-side filter of the target), shuffled
+    beyond it.  The remaining rows meet the batch in a shuffled anti join on the
+    whole tuple.
     """
     days = batch.select("date").distinct()
     t = target.select(*cols)
     if "date" in cols:
-        t = t.join(F.broadcast(days), t["date"].eqNullSafe(days["date"]), "left_semi")
+        days = broadcast_if_small(days)
+        t = t.join(days, t["date"].eqNullSafe(days["date"]), "left_semi")
     return batch.join(t, _null_safe_key(batch, t, cols), "left_anti")
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from adlens.functions.dates import parse_strict_date
 from adlens.functions.ratios import pct_delta, round_half_up, safe_ratio
 from adlens.functions.text import strip_ws
+from adlens.operators.joins import attach_row, broadcast_if_small
 from adlens.schema import MONEY, REVENUE_PER_CONVERSION
 from adlens.session import ensure_rdd_checkpoint_dir
 
@@ -243,8 +244,9 @@ def running_totals(facts: DataFrame) -> DataFrame:
     Totals: spend (sum), spend_n (non-null spends), conv (sum), conv_n (non-null
     conversions) and rows (row count).  A range sum is the difference of two lookups.
     Days without rows carry the previous day's totals forward.  The calendar is
-    bounded by the table's date span, not its row count, so it is small enough to
-    broadcast; the window over it runs on that small table only.
+    bounded by the table's date span, not its row count; lookups broadcast it after
+    checking its row count and shuffle-join it beyond that.  The window over it runs
+    on that day table only.
 
     The calendar is computed once (one scan of the facts) and written to the shared
     checkpoint folder, so every lookup reads the same small table.
@@ -307,7 +309,7 @@ def _lookup(requests: DataFrame, calendar: DataFrame, date_col: str, prefix: str
     zero before the first day of the table and the grand total after its last."""
     key = f"_{prefix}_key"
     cal = calendar.select(F.col("date").alias(key), *[F.col(c).alias(f"_{prefix}_{c}") for c in _TOTALS])
-    joined = requests.join(F.broadcast(cal), F.col(date_col) == F.col(key), "left")
+    joined = requests.join(cal, F.col(date_col) == F.col(key), "left")
     after_end = F.col(date_col) > F.col("_hi")
     values = [
         F.coalesce(F.col(f"_{prefix}_{c}"), F.when(after_end, F.col(f"_t_{c}")).otherwise(_zero(c))).alias(f"{prefix}_{c}")
@@ -320,11 +322,13 @@ def range_sums(requests: DataFrame, calendar: DataFrame, ranges: dict[str, tuple
     """For each named (start, end) pair of date columns, adds totals over that
     inclusive range as ``<name>_<total>``; an empty or reversed range gives zeros.
 
-    ``calendar`` is the output of ``running_totals``; each lookup is a broadcast
-    equi-join on one date, so a request costs the same however long its ranges are.
+    ``calendar`` is the output of ``running_totals``; each lookup is an equi-join on
+    one date (broadcast when the calendar's row count allows), so a request costs the
+    same however long its ranges are.
     """
     befores = {f"_{name}_before": F.date_sub(F.col(start), 1) for name, (start, _) in ranges.items()}
-    r = requests.crossJoin(F.broadcast(_summary(calendar))).select("*", *[v.alias(k) for k, v in befores.items()])
+    r = attach_row(requests, _summary(calendar)).select("*", *[v.alias(k) for k, v in befores.items()])
+    calendar = broadcast_if_small(calendar)
     for name, (start, end) in ranges.items():
         r = _lookup(r, calendar, end, f"_{name}_hi")
         r = _lookup(r, calendar, f"_{name}_before", f"_{name}_lo")

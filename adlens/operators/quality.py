@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from adlens.functions.text import is_blank
 from adlens.operators.kpis import with_row_kpis
+from adlens.operators.joins import attach_row
 from adlens.operators.ordering import number_rows
 from adlens.schema import DATA_COLUMNS, MEASURES
 
@@ -57,7 +58,7 @@ def table_shape(df: DataFrame) -> DataFrame:
     schema = "position int, column_name string, data_type string"
     columns = spark.createDataFrame(fields, schema)
     count = df.agg(F.count(F.lit(1)).alias("row_count"))
-    return columns.crossJoin(count).withColumn("column_count", F.lit(len(fields)))
+    return attach_row(columns, count).withColumn("column_count", F.lit(len(fields)))
 
 
 def _text_columns(df: DataFrame) -> list[str]:
@@ -231,10 +232,9 @@ def profile_report(df: DataFrame) -> DataFrame:
     nulls = null_counts(df).select("column_name", "null_count")
     distinct = distinct_counts(df, df.columns)
     dups = duplicate_count(df, "t").select(F.col("rows").alias("row_count"), "duplicate_rows")
+    per_column = shape.join(nulls, "column_name").join(distinct, "column_name")
     return (
-        shape.join(nulls, "column_name")
-        .join(distinct, "column_name")
-        .crossJoin(dups)
+        attach_row(per_column, dups)
         .orderBy("position")
         .select("column_name", "data_type", "null_count", "distinct_count", "row_count", "duplicate_rows")
     )
@@ -246,7 +246,7 @@ def standardize(df: DataFrame, cols: Sequence[str] = tuple(MEASURES)) -> DataFra
         *[F.avg(F.col(c).cast("double")).alias(f"_m_{c}") for c in cols],
         *[F.stddev_pop(F.col(c).cast("double")).alias(f"_s_{c}") for c in cols],
     )
-    out = df.crossJoin(F.broadcast(stats))
+    out = attach_row(df, stats)
     for c in cols:
         x = F.col(c).cast("double")
         s = F.col(f"_s_{c}")
