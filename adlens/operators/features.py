@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from adlens.functions.dates import weekday_monday0
-from adlens.operators.joins import attach_row
+from adlens.operators.joins import attach_row, broadcast_if_small
 from adlens.operators.ordering import number_rows
 from adlens.schema import DIMENSIONS, SERVING_CATEGORICALS
 
@@ -97,12 +97,15 @@ def label_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def encode_labels(df: DataFrame, codes: DataFrame, cols: Sequence[str], unseen: int = -1, suffix: str = "_code") -> DataFrame:
     """Adds ``<col><suffix>`` from the dictionaries; labels not in them get ``unseen``.
 
-    Each lookup is an equi-join on the label; the adaptive planner broadcasts the
-    dictionary when its measured size is small.
+    Each lookup is an equi-join on the label.  A dictionary is broadcast after a
+    check of its row count, so a label carried by a large share of the rows costs
+    nothing extra; a dictionary beyond the bound is shuffle-joined, where the
+    adaptive planner splits skewed partitions of the rows.
     """
     out = df
     for c in cols:
         d = codes.where(F.col("column_name") == c).select(F.col("label").alias(f"_l_{c}"), F.col("code").alias(f"_c_{c}"))
+        d = broadcast_if_small(d)
         out = out.join(d, out[c] == d[f"_l_{c}"], "left")
         out = out.withColumn(f"{c}{suffix}", F.coalesce(F.col(f"_c_{c}"), F.lit(unseen)).cast("int"))
         out = out.drop(f"_l_{c}", f"_c_{c}")

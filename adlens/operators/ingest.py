@@ -103,14 +103,16 @@ def missing_from(batch: DataFrame, target: DataFrame, cols: Sequence[str] = DATA
     the target is first cut to those days by a semi join with the batch's distinct
     dates.  That date list is bounded by the calendar span and is broadcast after a
     check of its row count (so the cut is a map-side filter of the target), shuffled
-    beyond it.  The remaining rows meet the batch in a shuffled anti join on the
-    whole tuple.
+    beyond it.  The remaining rows are reduced to distinct tuples (repeats merge
+    map-side, so a tuple stored many times does not land whole in one task) and meet
+    the batch, itself distinct, in a shuffled anti join on the whole tuple.
     """
     days = batch.select("date").distinct()
     t = target.select(*cols)
     if "date" in cols:
         days = broadcast_if_small(days)
         t = t.join(days, t["date"].eqNullSafe(days["date"]), "left_semi")
+    t = t.distinct()
     return batch.join(t, _null_safe_key(batch, t, cols), "left_anti")
 
 
