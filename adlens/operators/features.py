@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from adlens.functions.dates import weekday_monday0
-from adlens.operators.joins import attach_row, broadcast_if_small
+from adlens.operators.joins import attach_row, fits_broadcast
 from adlens.operators.ordering import number_rows
 from adlens.schema import DIMENSIONS, SERVING_CATEGORICALS
 
@@ -102,10 +102,11 @@ def encode_labels(df: DataFrame, codes: DataFrame, cols: Sequence[str], unseen:
     nothing extra; a dictionary beyond the bound is shuffle-joined, where the
     adaptive planner splits skewed partitions of the rows.
     """
+    small = fits_broadcast(codes)
     out = df
     for c in cols:
         d = codes.where(F.col("column_name") == c).select(F.col("label").alias(f"_l_{c}"), F.col("code").alias(f"_c_{c}"))
-        d = broadcast_if_small(d)
+        d = F.broadcast(d) if small else d
         out = out.join(d, out[c] == d[f"_l_{c}"], "left")
         out = out.withColumn(f"{c}{suffix}", F.coalesce(F.col(f"_c_{c}"), F.lit(unseen)).cast("int"))
         out = out.drop(f"_l_{c}", f"_c_{c}")

@@ -152,18 +152,21 @@ def append_new(
 ) -> DataFrame:
     """Appends the tuples of ``lines`` that the table at ``target_path`` lacks.
 
-    The new rows are written to a fresh staging folder under ``staging_root`` first,
-    so the anti join never reads a table it is writing, and then appended.  Refused
-    lines go to ``quarantine_path`` when given.  Returns the appended rows, read back
-    from staging.
+    The batch's distinct tuples are parsed once and written to a fresh staging
+    folder under ``staging_root``; the cut of the target to the batch's days and the
+    anti join read them from there (the day list reads only the date column).  The
+    new rows are staged too, so the anti join never reads a table it is writing, and
+    then appended.  Refused lines go to ``quarantine_path`` when given.  Returns the
+    appended rows, read back from staging.
     """
     if quarantine_path:
         quarantine(spark, lines, quarantine_path)
     target = spark.read.format(target_format).load(target_path)
-    staged = new_rows(lines, target)
     staging = f"{staging_root.rstrip('/')}/staging-{uuid.uuid4().hex}"
-    staged.write.mode("overwrite").parquet(staging)
-    appended = spark.read.parquet(staging)
+    batch_tuples(lines).write.mode("errorifexists").parquet(f"{staging}/tuples")
+    tuples = spark.read.parquet(f"{staging}/tuples")
+    stamp(missing_from(tuples, target)).write.mode("errorifexists").parquet(f"{staging}/rows")
+    appended = spark.read.parquet(f"{staging}/rows")
     appended.write.mode("append").format(target_format).save(target_path)
     return appended
 

@@ -24,6 +24,11 @@ def attach_row(rows: DataFrame, one_row: DataFrame) -> DataFrame:
     return rows.crossJoin(F.broadcast(one_row))
 
 
+def fits_broadcast(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether ``table`` holds at most ``max_rows`` rows (counting at most one more)."""
+    return table.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``table`` with a broadcast hint when it holds at most ``max_rows`` rows.
 
@@ -32,4 +37,4 @@ def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     turns out small).  The check counts ``table``, so pass one that is materialised or
     cheap to compute.
     """
-    return F.broadcast(table) if table.limit(max_rows + 1).count() <= max_rows else table
+    return F.broadcast(table) if fits_broadcast(table, max_rows) else table
