@@ -227,14 +227,32 @@ def approx_quartiles(df: DataFrame, cols: Sequence[str] = tuple(MEASURES), accur
 
 def profile_report(df: DataFrame) -> DataFrame:
     """Per column: type, nulls and exact distinct values; with table-wide row and
-    duplicate counts."""
-    shape = table_shape(df).select("position", "column_name", "data_type")
-    nulls = null_counts(df).select("column_name", "null_count")
-    distinct = distinct_counts(df, df.columns)
-    dups = duplicate_count(df, "t").select(F.col("rows").alias("row_count"), "duplicate_rows")
+    duplicate counts.
+
+    Everything comes from one grouping of identical rows (one scan, repeats merged
+    map-side, one shuffle): a group's size gives the row and duplicate counts and,
+    summed where a column is null, the null counts; the distinct values of a column
+    are the same among the groups as among the rows.  Both uses of the groups share
+    their shuffle.  Types come from the schema, without reading data.
+    """
+    size = "_rows_in_group"
+    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(size))
+    zero = F.lit(0).cast("long")
+    wide = groups.agg(
+        *[F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col(size))), zero).alias(f"null_count__{c}") for c in df.columns],
+        F.coalesce(F.sum(size), zero).alias("row_count"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+    )
+    nulls = _long_form(wide, df.columns, ["null_count"])
+    totals = wide.select("row_count", (F.col("row_count") - F.col("distinct_rows")).alias("duplicate_rows"))
+    # Every group has a size of at least one; reading it keeps this branch on the same
+    # grouping as the one above (not a pruned copy), so the two share its shuffle.
+    distinct = distinct_counts(groups.where(F.col(size) > 0).drop(size), df.columns)
+    fields = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
+    shape = df.sparkSession.createDataFrame(fields, "position int, column_name string, data_type string")
     per_column = shape.join(nulls, "column_name").join(distinct, "column_name")
     return (
-        attach_row(per_column, dups)
+        attach_row(per_column, totals)
         .orderBy("position")
         .select("column_name", "data_type", "null_count", "distinct_count", "row_count", "duplicate_rows")
     )
