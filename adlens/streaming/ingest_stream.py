@@ -13,6 +13,7 @@ twice.  No watermark is used: late rows for old days load like any other.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators.ingest import batch_tuples, missing_from, rejected_rows, stamp
@@ -71,8 +72,14 @@ def incremental_ingest(
         rejected_rows(batch).write.mode("overwrite").parquet(_load_dir(held_root, batch_id))
         # The base table and every committed load folder but this batch's own.
         known = spark.read.parquet(base_table, *_existing_loads(spark, loads_root, target_dir))
-        fresh = stamp(missing_from(batch_tuples(batch), known.select(*FACT_COLUMNS)))
-        fresh.write.mode("overwrite").parquet(target_dir)
+        # The batch's tuples feed the day-list check and the anti join: parse them
+        # once.  A lost cached block is recomputed from the batch's files.
+        tuples = batch_tuples(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            fresh = stamp(missing_from(tuples, known.select(*FACT_COLUMNS)))
+            fresh.write.mode("overwrite").parquet(target_dir)
+        finally:
+            tuples.unpersist()
 
     query = (
         lines.writeStream.foreachBatch(load_batch)
