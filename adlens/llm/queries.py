@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import byte_bpe, language, quality, simhash, token_counts
+from adlens.llm import byte_bpe, decontamination, language, quality, simhash, token_counts
 from adlens.llm.folds import in_fold
 from adlens.sources.tables import read_table
 
@@ -73,3 +73,8 @@ def document_token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, changed words allowed."""
+    return decontamination.leaks(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
