@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import byte_bpe, decontamination, language, quality, simhash, token_counts
+from adlens.llm import byte_bpe, decontamination, language, main_text, quality, simhash, token_counts
 from adlens.llm.folds import in_fold
 from adlens.sources.tables import read_table
 
@@ -78,3 +78,9 @@ def document_token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that hold passages of benchmark items, changed words allowed."""
     return decontamination.leaks(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page and its length in code points."""
+    pages = read_table(spark, base_dir, "pages")
+    return pages.select("page_id", "url", main_text.main_text_column("html").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
