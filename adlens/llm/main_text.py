@@ -68,10 +68,14 @@ LABELLED = [
     (200, 0.0, 0, 0.0, 0, 0.0, 0, 0.5, 1), (18, 0.0, 0, 0.0, 0, 0.0, 0, 0.5, 1), (16, 0.0, 70, 0.0, 0, 0.0, 0, 0.5, 1),
     (1, 1.0, 1, 1.0, 1, 1.0, 0, 0.5, 0), (3, 1.0, 90, 0.0, 3, 1.0, 0, 0.5, 0), (6, 0.7, 5, 0.8, 70, 0.0, 0, 0.5, 0),
     (25, 0.9, 4, 1.0, 30, 0.9, 0, 0.5, 0), (5, 0.0, 3, 1.0, 4, 1.0, 0, 0.5, 0), (4, 0.0, 2, 0.0, 3, 0.0, 0, 0.5, 0),
-    (6, 0.0, 80, 0.0, 0, 0.0, 0, 0.5, 0), (8, 0.3, 60, 0.0, 0, 0.0, 0, 0.5, 0), (12, 0.8, 70, 0.0, 60, 0.0, 0, 0.5, 0),
+    (6, 0.0, 80, 0.0, 0, 0.0, 0, 0.5, 0), (5, 0.0, 23, 0.0, 0, 0.0, 0, 0.5, 0), (9, 0.0, 45, 0.0, 0, 0.0, 0, 0.5, 0),
+    (8, 0.3, 60, 0.0, 0, 0.0, 0, 0.5, 0), (12, 0.8, 70, 0.0, 60, 0.0, 0, 0.5, 0),
     (2, 0.0, 4, 1.0, 3, 0.0, 0, 0.5, 0), (40, 0.8, 50, 0.0, 45, 0.0, 0, 0.5, 0), (7, 0.0, 3, 1.0, 0, 0.0, 0, 0.5, 0),
 ]
 
+#: How often a labelled block counts if its page marks the article.
+MARKED_WEIGHT = 8
+
 _TAG = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/!?]?[a-zA-Z\[][^<>]*>",
@@ -204,6 +208,8 @@ class DecisionTree:
 @lru_cache(maxsize=1)
 def block_classifier() -> DecisionTree:
     table = np.array(LABELLED, float)
+    # Pages that mark their article are the most common, so their blocks count more.
+    table = np.repeat(table, np.where(table[:, -2] == 0.5, 1, MARKED_WEIGHT), axis=0)
     return DecisionTree(table[:, :-1], table[:, -1])
 
 
