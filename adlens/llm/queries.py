@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import byte_bpe, decontamination, language, main_text, quality, simhash, token_counts
+from adlens.llm import byte_bpe, decontamination, language, main_text, quality, simhash, token_counts, vector_search
 from adlens.llm.folds import in_fold
 from adlens.sources.tables import read_table
 
@@ -84,3 +84,8 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every web page and its length in code points."""
     pages = read_table(spark, base_dir, "pages")
     return pages.select("page_id", "url", main_text.main_text_column("html").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty nearest other vectors of every vector whose id is divisible by 20."""
+    return vector_search.nearest(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
