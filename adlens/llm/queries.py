@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import byte_bpe, decontamination, language, main_text, quality, simhash, token_counts, vector_search
+from adlens.llm import byte_bpe, decontamination, katz, language, main_text, quality, simhash, token_counts, vector_search
 from adlens.llm.folds import in_fold
 from adlens.sources.tables import read_table
 
@@ -89,3 +89,13 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The twenty nearest other vectors of every vector whose id is divisible by 20."""
     return vector_search.nearest(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How probable every document is to a word-pair model of the documents not held out."""
+    docs = read_table(spark, base_dir, "documents")
+    held_out = in_fold("doc_id", 5, 1)
+    model = katz.train(docs.where(~held_out).select("text"))
+    return katz.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
