@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 #: How text is cut into pieces that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words and steps kept by one worker process; beyond that it starts afresh.
-MAX_KEPT = 500_000
+#: Words and steps kept by one worker process, some hundred bytes each; beyond that it
+#: starts afresh.
+MAX_WORDS, MAX_STEPS = 250_000, 150_000
 #: Ids handed to the streaming decoder at a time.
 DECODED_AT_ONCE = 1 << 16
 
@@ -148,7 +149,7 @@ class Transducer:
             state = step[0]
             out += step[1]
         out += self.states[state][1][-1][1]  # the place at the end of the piece
-        if len(known) > MAX_KEPT:
+        if len(known) > MAX_STEPS:
             self.forget()
         return out
 
@@ -192,7 +193,7 @@ class ByteBpe:
             if not first:  # the text begins with a space
                 first, rest = " " + rest[0] if rest else "", rest[1:]
         words = self.words
-        if len(words) > MAX_KEPT:
+        if len(words) > MAX_WORDS:
             words.clear()
         for word in set(rest).difference(words):
             words[word] = self._ids(" " + word)

@@ -25,7 +25,7 @@ OVERLAP_CHARS = 200
 #: White space that every tokenizer takes for such.
 WHITE_SPACE = " \t\n\r"
 #: Words whose counts one worker process keeps; beyond that it starts afresh.
-MAX_KEPT = 500_000
+MAX_KEPT = 300_000
 
 
 class TokenCounter:
