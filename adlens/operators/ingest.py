@@ -9,6 +9,7 @@ nothing further, because the anti join sees what an earlier run wrote.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Sequence
 
@@ -110,6 +111,9 @@ def missing_from(batch: DataFrame, target: DataFrame, cols: Sequence[str] = DATA
     days = batch.select("date").distinct()
     t = target.select(*cols)
     if "date" in cols:
+        # As values the first and last day let the scan skip files and row groups.
+        first, last = days.agg(F.min("date"), F.max("date")).first()
+        t = t.where(F.col("date").isNull() | F.col("date").between(F.lit(first), F.lit(last)))
         days = broadcast_if_small(days)
         t = t.join(days, t["date"].eqNullSafe(days["date"]), "left_semi")
     t = t.distinct()
@@ -130,16 +134,25 @@ def new_rows(lines: DataFrame, target: DataFrame, load_time: Column | None = Non
 QUARANTINE_SCHEMA = "file_name string, line_no int, raw_date string, reason string"
 
 
+def _occurrences(refused: DataFrame) -> DataFrame:
+    """Refused lines, each once.  Lines without a number cannot be told apart by place,
+    so equal ones of a file are counted, and the count is part of what names them."""
+    line = ["file_name", "line_no", "raw_date", "reason"]
+    numbered = refused.where("line_no is not null").dropDuplicates(["file_name", "line_no"]).select(*line, F.lit(1).alias("n"))
+    unnumbered = refused.where("line_no is null").groupBy(*line).agg(F.count("*").cast("int").alias("n"))
+    return numbered.union(unnumbered).select(*line, F.explode(F.sequence(F.lit(1), F.col("n"))).alias("occurrence"))
+
+
 def quarantine(spark: SparkSession, lines: DataFrame, quarantine_path: str) -> None:
     """Appends the refused lines of ``lines`` that the quarantine table does not hold
-    yet (matched on file and line), so reloading a batch adds no second copy."""
-    refused = rejected_rows(lines).dropDuplicates(["file_name", "line_no"])
+    yet (matched on file and line, or on the text of lines without a number), so reloading a batch adds no second copy."""
+    refused = _occurrences(rejected_rows(lines))
     try:
-        held = spark.read.parquet(quarantine_path).select("file_name", "line_no")
-        refused = refused.join(held, ["file_name", "line_no"], "left_anti")
+        held = _occurrences(spark.read.parquet(quarantine_path))
+        refused = refused.join(held, _null_safe_key(refused, held, held.columns), "left_anti")
     except AnalysisException:
         pass
-    refused.write.mode("append").parquet(quarantine_path)
+    refused.drop("occurrence").write.mode("append").parquet(quarantine_path)
 
 
 def append_new(
@@ -159,13 +172,14 @@ def append_new(
     then appended.  Refused lines go to ``quarantine_path`` when given.  Returns the
     appended rows, read back from staging.
     """
+    started = F.lit(dt.datetime.now(dt.timezone.utc))
     if quarantine_path:
         quarantine(spark, lines, quarantine_path)
     target = spark.read.format(target_format).load(target_path)
     staging = f"{staging_root.rstrip('/')}/staging-{uuid.uuid4().hex}"
     batch_tuples(lines).write.mode("errorifexists").parquet(f"{staging}/tuples")
     tuples = spark.read.parquet(f"{staging}/tuples")
-    stamp(missing_from(tuples, target)).write.mode("errorifexists").parquet(f"{staging}/rows")
+    stamp(missing_from(tuples, target), started).write.mode("errorifexists").parquet(f"{staging}/rows")
     appended = spark.read.parquet(f"{staging}/rows")
     appended.write.mode("append").format(target_format).save(target_path)
     return appended
@@ -212,7 +226,7 @@ def raw_csv_profile(lines: DataFrame) -> DataFrame:
     return wide.select(rows.alias("r")).select("r.*")
 
 
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def infer_column_types(lines: DataFrame, cols: Sequence[str] = tuple(RAW_FIELDS)) -> DataFrame:

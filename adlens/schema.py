@@ -37,9 +37,6 @@ RAW_LINE_SCHEMA = T.StructType(
     ]
 )
 
-# A CSV export file as delivered: a header line and ten text fields per line.
-RAW_CSV_FILE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in RAW_FIELDS])
-
 # Revenue is not stored: each conversion is worth this much.
 REVENUE_PER_CONVERSION = 100
 

@@ -8,28 +8,61 @@ Profiling reads may instead let Spark infer types.
 
 from __future__ import annotations
 
+import csv
+import io
+import itertools
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from adlens.schema import RAW_FIELDS, RAW_LINE_SCHEMA
+
+
+def parse_exports(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The records of whole CSV files, one row each, with all fields as text.
+
+    ``files`` has ``file_name`` and ``content``; ``keep`` names columns to carry along.
+    The header assigns fields to columns in any order; others are ignored and missing
+    ones are null.  An unquoted empty field is null, a quoted one ''.  ``line_no``
+    numbers a file's records from 1, the header, however many lines they span.  Null,
+    empty and header-only files have no records.
+    """
+    carried = [files.schema[c] for c in ["file_name", *keep]]
+    schema = T.StructType([*carried, *RAW_LINE_SCHEMA.fields[1:]])
+
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.to_pylist():
+                for rows in _in_batches(_records(file["content"])):
+                    named = [{**{c.name: file[c.name] for c in carried}, **row} for row in rows]
+                    yield pa.RecordBatch.from_pylist(named, schema=to_arrow_schema(schema))
+
+    return files.select("file_name", *keep, "content").mapInArrow(records, schema)
+
+
+def _records(content: str | None) -> Iterator[dict]:
+    csv.field_size_limit(2**31 - 1)
+    lines = csv.reader(io.StringIO((content or "").removeprefix("\ufeff"), newline=""), quoting=csv.QUOTE_NOTNULL)
+    filled = (record for record in lines if record)  # empty lines are no records
+    header = next(filled, [])
+    places = {name: header.index(name) for name in RAW_FIELDS if name in header}
+    for number, record in enumerate(filled, start=2):
+        yield {"line_no": number, **{c: record[i] if i < len(record) else None for c, i in places.items()}}
+
 
-from adlens.schema import RAW_CSV_FILE_SCHEMA, RAW_FIELDS
+def _in_batches(rows: Iterator[dict], size: int = 10_000) -> Iterator[list[dict]]:
+    while batch := list(itertools.islice(rows, size)):
+        yield batch
 
 
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Raw lines of the CSV exports under ``path``: file_name (the file's path), a null
-    line_no (a distributed CSV read does not number lines) and the ten text fields."""
-    raw = (
-        spark.read.schema(RAW_CSV_FILE_SCHEMA)
-        .option("header", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    return raw.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.lit(None).cast("int").alias("line_no"),
-        *RAW_FIELDS,
-    )
+    """The records of all CSV exports under ``path``, with the files' paths as names."""
+    files = spark.read.text(path, wholetext=True)
+    return parse_exports(files.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content")))
 
 
 def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -15,6 +15,7 @@ RAW_LINES = "spend_csv"
 PERIOD_PAIRS = "period_pairs"
 QUESTIONS = "questions"
 SCORE_PAYLOADS = "score_payloads"
+EXPORT_FILES = "export_files"
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -43,3 +44,7 @@ def questions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, SCORE_PAYLOADS)
+
+
+def export_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, EXPORT_FILES)

@@ -20,8 +20,10 @@ from adlens.operators.ingest import batch_tuples, missing_from, rejected_rows, s
 from adlens.schema import FACT_COLUMNS, RAW_LINE_SCHEMA
 
 
-def _load_dir(loads_root: str, batch_id: int) -> str:
-    return f"{loads_root}/batch={batch_id:012d}"
+def _load_dir(loads_root: str, stream_id: str, batch_id: int) -> str:
+    """Batch numbers start again with every checkpoint, so the stream's id is part of
+    the name; the checkpoint keeps that id over restarts."""
+    return f"{loads_root}/batch={stream_id}-{batch_id:012d}"
 
 
 def read_loaded(spark: SparkSession, loads_root: str) -> DataFrame:
@@ -68,8 +70,9 @@ def incremental_ingest(
     held_root = quarantine_root or f"{loads_root.rstrip('/')}_quarantine"
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        target_dir = _load_dir(loads_root, batch_id)
-        rejected_rows(batch).write.mode("overwrite").parquet(_load_dir(held_root, batch_id))
+        stream_id = spark.read.json(f"{checkpoint_dir}/metadata").first()["id"]
+        target_dir = _load_dir(loads_root, stream_id, batch_id)
+        rejected_rows(batch).write.mode("overwrite").parquet(_load_dir(held_root, stream_id, batch_id))
         # The base table and every committed load folder but this batch's own.
         known = spark.read.parquet(base_table, *_existing_loads(spark, loads_root, target_dir))
         # The batch's tuples feed the day-list check and the anti join: parse them
