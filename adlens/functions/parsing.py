@@ -13,9 +13,9 @@ from adlens.functions.text import WHITESPACE_CLASS, strip_ws
 from adlens.schema import MONEY
 
 # A decimal or exponent number, with optional sign: '12', '-5.00', '.5', '1.', '1e3'.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A signed integer: '-1', '+20082'.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # European grouping: dots between thousands and a decimal comma, '1.234,56'.
 EUROPEAN_PATTERN = r"^[0-9]{1,3}(\.[0-9]{3})+,[0-9]+$"
 # Leading white space, then a sign and digits: the integer prefix of a count field.
@@ -74,7 +74,10 @@ def strip_to_number(raw: Column) -> Column:
 
 def plain_number_text(value: Column) -> Column:
     """Shortest plain text of a number: 120.000 -> '120', 1234.560 -> '1234.56'."""
-    text = value.cast("string")
+    # A plain cast may write tiny numbers as 0E-9, so their decimals are taken from behind a one.
+    decimals = F.substring((F.abs(value) + 1).cast("string"), 2, 40)
+    small = F.concat(F.when(value < 0, F.lit("-0")).otherwise(F.lit("0")), decimals)
+    text = F.when(F.abs(value) < 1, small).otherwise(value.cast("string"))
     return F.when(
         text.contains("."), F.regexp_replace(F.regexp_replace(text, "0+$", ""), r"\.$", "")
     ).otherwise(text)

@@ -1,8 +1,7 @@
 """Text cleanup as column expressions."""
 
-import unicodedata
-
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,24 +20,16 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
 
 
-@F.pandas_udf(T.StringType())
-def _fold(texts: pd.Series) -> pd.Series:
-    def one(s):
-        if s is None:
-            return None
-        decomposed = unicodedata.normalize("NFD", s.lower())
-        return "".join(ch for ch in decomposed if unicodedata.category(ch) != "Mn")
-
-    return texts.map(one, na_action="ignore")
+@F.arrow_udf(T.StringType())
+def _without_marks(texts: pa.Array) -> pa.Array:
+    parted = pc.utf8_normalize(pc.utf8_lower(texts), form="NFD")
+    return pc.replace_substring_regex(parted, pattern=r"\p{Mn}+", replacement="")
 
 
 def fold_text(c: Column) -> Column:
-    """Lower-cases, decomposes canonically and drops combining marks: 'Sé' -> 'se'.
-
-    Spark has no Unicode normalisation function, so this small step runs as a
-    vectorised pandas function over Arrow batches, on the executors.
-    """
-    return _fold(c)
+    """Lower case without accents: 'Sé' -> 'se'.  Spark cannot take accented letters
+    apart, so Arrow's own text functions do it for a whole batch at once."""
+    return _without_marks(c)
 
 
 def is_blank(c: Column) -> Column:

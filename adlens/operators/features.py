@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from adlens.functions.dates import weekday_monday0
+from adlens.functions.ratios import revenue, roas
 from adlens.operators.joins import attach_row, fits_broadcast
 from adlens.operators.ordering import number_rows
 from adlens.schema import DIMENSIONS, SERVING_CATEGORICALS
@@ -35,13 +36,10 @@ def training_set(facts: DataFrame, as_of=None, observation: Observation | None =
     many, as ``dropped_missing_features``, once the result is computed.
     """
     if as_of is None:
-        rows = attach_row(facts, latest_date(facts))
-        as_of_col = F.col("as_of")
-    else:
-        rows = facts
-        as_of_col = F.lit(as_of).cast("date")
-    rows = rows.where(
-        (F.col("date") >= F.date_sub(as_of_col, TRAINING_WINDOW_DAYS))
+        # Read first and given as a value, so that the scan skips all older rows.
+        as_of = latest_date(facts).first()["as_of"]
+    rows = facts.where(
+        (F.col("date") >= F.date_sub(F.lit(as_of).cast("date"), TRAINING_WINDOW_DAYS))
         & (F.col("spend") > 0)
         & F.col("conversions").isNotNull()
         & (F.col("conversions") > 0)
@@ -52,7 +50,7 @@ def training_set(facts: DataFrame, as_of=None, observation: Observation | None =
         F.col("spend").cast("double").alias("spend"),
         F.col("impressions").cast("double").alias("impressions"),
         "conversions",
-        (F.col("conversions") * 100 / F.col("spend")).cast("double").alias("roas"),
+        roas(revenue("conversions"), "spend").alias("roas"),
     )
     features = [*SERVING_CATEGORICALS, "spend", "impressions"]
     complete = F.lit(True)

@@ -7,12 +7,13 @@ CAC = spend / conversions, ROAS = revenue / spend, revenue = 100 x conversions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.functions.ratios import cac, revenue, roas, safe_ratio
-from adlens.schema import MONEY
+from adlens.schema import COUNT_MEASURES, MEASURES, MONEY
 
 
 def with_row_kpis(df: DataFrame) -> DataFrame:
@@ -113,3 +114,28 @@ def available_months(facts: DataFrame) -> DataFrame:
     # The month table is bounded by the calendar span, so a global window is cheap.
     total = F.count(F.lit(1)).over(Window.partitionBy(F.lit(0)))
     return months.withColumn("total_months", total).orderBy(F.col("data_month").desc_nulls_last())
+
+
+CUBE_DIMENSIONS = ("platform", "country", "device")
+
+
+def monthly_cube(facts: DataFrame) -> DataFrame:
+    """KPIs per month for every subset of platform, country and device.
+
+    ``grouped_by`` names the subset, '' being the month's total; dimensions outside it
+    are null, which tells nothing by itself since stored labels may be null too.  The
+    facts are summed once per finest group, and the subsets are built from those sums.
+    """
+    month = F.trunc("date", "month").alias("month")
+    finest = facts.where("date is not null").groupBy(month, *CUBE_DIMENSIONS).agg(*[F.sum(c).alias(c) for c in MEASURES])
+    subsets = [[F.col("month"), *map(F.col, some)] for n in range(4) for some in combinations(CUBE_DIMENSIONS, n)]
+    inside = [F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_DIMENSIONS]
+    sums = finest.groupingSets(subsets, "month", *CUBE_DIMENSIONS).agg(
+        F.concat_ws(",", *inside).alias("grouped_by"),
+        F.coalesce(F.sum("spend"), F.lit(0)).cast(MONEY).alias("spend"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in COUNT_MEASURES],
+    )
+    rated = with_funnel_ratios(with_row_kpis(sums))
+    return rated.select(
+        "month", "grouped_by", *CUBE_DIMENSIONS, *MEASURES, "revenue", "cac", "roas", "ctr", "cpc", "cvr", "cpm"
+    )

@@ -304,6 +304,14 @@ def _zero(total: str) -> Column:
     return F.lit(0).cast(MONEY) if total == "spend" else F.lit(0).cast("long")
 
 
+def _difference(total: str, left: str, right: str) -> Column:
+    """left - right.  Money is narrowed by a digit first, or the result would lose its
+    last decimal to make room for a carry."""
+    if total != "spend":
+        return F.col(left) - F.col(right)
+    return F.col(left).cast("decimal(37,9)") - F.col(right).cast("decimal(37,9)")
+
+
 def _lookup(requests: DataFrame, calendar: DataFrame, date_col: str, prefix: str) -> DataFrame:
     """Adds ``<prefix>_<total>``: the running totals as of the date in ``date_col``,
     zero before the first day of the table and the grand total after its last."""
@@ -336,7 +344,7 @@ def range_sums(requests: DataFrame, calendar: DataFrame, ranges: dict[str, tuple
     for name, (start, end) in ranges.items():
         nonempty = F.col(start) <= F.col(end)
         for c in _TOTALS:
-            diff = F.col(f"_{name}_hi_{c}") - F.col(f"_{name}_lo_{c}")
+            diff = _difference(c, f"_{name}_hi_{c}", f"_{name}_lo_{c}")
             sums.append(F.when(nonempty, diff).otherwise(_zero(c)).alias(f"{name}_{c}"))
     return r.select(*requests.columns, *sums)
 
@@ -361,7 +369,7 @@ def period_totals(requests: DataFrame, calendar: DataFrame) -> DataFrame:
             "_ov": ("_ov_start", "_ov_end"),
         },
     )
-    second = [(F.col(f"_sec_{c}") - F.col(f"_ov_{c}")).alias(f"second_{c}") for c in _TOTALS]
+    second = [_difference(c, f"_sec_{c}", f"_ov_{c}").alias(f"second_{c}") for c in _TOTALS]
     return r.select(*requests.columns, *[f"first_{c}" for c in _TOTALS], *second)
 
 
@@ -468,3 +476,50 @@ def comparison_json(pairs: DataFrame, facts: DataFrame, id_col: str = "pair_id")
         ).alias("deltas_pct"),
     )
     return both.select(id_col, F.to_json(doc, {"ignoreNullFields": "false"}).alias("document"))
+
+
+def roas_change_drivers(
+    facts: DataFrame,
+    first_start=DEFAULT_PERIODS[0],
+    first_end=DEFAULT_PERIODS[1],
+    second_start=DEFAULT_PERIODS[2],
+    second_end=DEFAULT_PERIODS[3],
+    by: Sequence[str] = ("platform", "country", "device"),
+) -> DataFrame:
+    """Splits a change of overall ROAS into what each segment added to it.
+
+    ``shift_effect`` comes from spending another share of the budget on the segment,
+    ``own_effect`` from the segment's own return.  All effects add up to the change.
+    A segment without earlier spend has only an own effect; if a period has no spend at
+    all, shares and effects are null.
+    """
+    label = period_label(first_start, first_end, second_start, second_end)
+    rows = facts.where(in_either_range(first_start, first_end, second_start, second_end)).withColumn("_period", label)
+
+    def total(measure: str, period: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("_period") == period, F.col(measure))), F.lit(0)).cast("double")
+
+    sums = [total(m, p).alias(f"{m}_{p}") for m in ("spend", "conversions") for p in ("first", "second")]
+    segments = rows.groupBy(*by).agg(*sums)
+    overall = rows.agg(*[s.alias(f"all_{m}_{p}") for s, (m, p) in zip(sums, [(m, p) for m in ("spend", "conversions") for p in ("first", "second")])])
+    r = attach_row(segments, overall)
+    share, roas, part, whole = {}, {}, {}, {}
+    for p in ("first", "second"):
+        revenue, spent = F.col(f"conversions_{p}") * REVENUE_PER_CONVERSION, F.col(f"all_spend_{p}")
+        share[p], part[p] = safe_ratio(F.col(f"spend_{p}"), spent), safe_ratio(revenue, spent)
+        roas[p] = safe_ratio(revenue, F.col(f"spend_{p}"))
+        whole[p] = safe_ratio(F.col(f"all_conversions_{p}") * REVENUE_PER_CONVERSION, spent)
+    known = share["first"].isNotNull() & share["second"].isNotNull()
+    shift = F.when(roas["first"].isNull(), F.lit(0.0)).otherwise((share["second"] - share["first"]) * (roas["first"] - whole["first"]))
+    own = F.when(roas["first"].isNull(), part["second"] - part["first"] - share["second"] * whole["first"]).otherwise(
+        part["second"] - share["second"] * roas["first"]
+    )
+    return r.select(
+        *by,
+        share["first"].alias("share_first"),
+        share["second"].alias("share_second"),
+        roas["first"].alias("roas_first"),
+        roas["second"].alias("roas_second"),
+        F.when(known, F.round(shift, 9)).alias("shift_effect"),
+        F.when(known, F.round(own, 9)).alias("own_effect"),
+    )

@@ -9,20 +9,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adlens.functions.text import is_blank
+from adlens.functions import parsing
+from adlens.functions.ratios import roas
+from adlens.functions.text import is_blank, strip_ws
 from adlens.operators.kpis import with_row_kpis
 from adlens.operators.joins import attach_row
 from adlens.operators.ordering import number_rows
-from adlens.schema import DATA_COLUMNS, MEASURES
+from adlens.schema import DATA_COLUMNS, MEASURES, REVENUE_PER_CONVERSION
 
 REQUIRED = ["date", "platform", "campaign", "spend", "conversions"]
 FILLED_DIMENSIONS = ["account", "country", "device"]
 UNKNOWN = "unknown"
 
+#: Up to so many distinct values a sketch lists them all.
+EXACT_SKETCH_VALUES = 100
+
 
 def dedupe(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """One copy of each distinct row (nulls equal).  A shuffle on the row's columns;
@@ -51,6 +56,34 @@ def clean_dataset(facts: DataFrame) -> DataFrame:
     return with_row_kpis(rows)
 
 
+def clean_export_records(records: DataFrame) -> DataFrame:
+    """Modelling-ready rows from export records, whose fields are all text.
+
+    The same steps as ``clean_dataset``, on text: null and '' are one value, records
+    without a real date go, and a measure that is no plain or exponent number is 0.
+    Infinite measures, written or too large for a double, drop the record, so every
+    measure is finite.
+    """
+    rows = records.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in DATA_COLUMNS]).distinct()
+    for c in REQUIRED:
+        rows = rows.where(~is_blank(F.col(c)))
+    rows = rows.withColumns({c: F.when(is_blank(F.col(c)), F.lit(UNKNOWN)).otherwise(F.col(c)) for c in FILLED_DIMENSIONS})
+    rows = rows.withColumn("date", parsing.parse_load_date(F.col("date"))).where("date is not null")
+
+    def number(c: str) -> Column:
+        text = strip_ws(F.col(c))
+        infinite = F.lower(text).rlike(r"^[+-]?inf(inity)?\z")
+        return F.when(infinite, F.lit(float("inf"))).when(text.rlike(parsing.NUMBER_PATTERN), text.try_cast("double")).otherwise(0.0)
+
+    rows = rows.withColumns({c: number(c) for c in MEASURES})
+    for c in MEASURES:
+        rows = rows.where(F.abs(F.col(c)) < float("inf"))
+    rows = rows.where((F.col("conversions") > 0) & (F.col("spend") > 0))
+    return with_row_kpis(rows).withColumn("revenue", F.col("conversions") * REVENUE_PER_CONVERSION).withColumn(
+        "roas", roas("revenue", "spend")
+    )
+
+
 def table_shape(df: DataFrame) -> DataFrame:
     """Column position, name and type, with the table's row and column counts."""
     spark = df.sparkSession
@@ -93,13 +126,22 @@ def cardinality(df: DataFrame, approximate: bool = False) -> DataFrame:
     """Distinct non-null values per text column, exact or by HyperLogLog sketch."""
     cols = _text_columns(df)
     if approximate:
-        # Sketches merge map-side, so the estimate needs one small buffer per task and
-        # does not depend on row order.
-        aggs = [F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), 12)).alias(f"approx_distinct__{c}") for c in cols]
+        aggs = [_approximate_distinct(c).alias(f"approx_distinct__{c}") for c in cols]
         return _long_form(df.agg(*aggs), cols, ["approx_distinct"])
     return distinct_counts(df, cols, "distinct_count")
 
 
+def _approximate_distinct(c: str) -> Column:
+    """Distinct values from buffers that merge map-side and do not depend on row order.
+
+    One sketch lists its first values and so is exact while they are few, the other
+    keeps the largest hash of each slot; neither alone is both exact for few values
+    and independent of order for many.  The sketch leaves out '', hence the prefix.
+    """
+    few = F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(c)), 12))
+    return F.when(few <= EXACT_SKETCH_VALUES, few).otherwise(F.approx_count_distinct(c, 0.01))
+
+
 def distinct_counts(df: DataFrame, cols: Sequence[str], name: str = "distinct_count") -> DataFrame:
     """Exact distinct non-null values per column.
 

@@ -63,7 +63,9 @@ def resolve_questions(questions: DataFrame, id_col: str = "question_id") -> Data
     n_last = F.regexp_extract(q, ROLLING_LAST, 1)
     n_prior = F.regexp_extract(q, ROLLING_PRIOR, 2)
     n = n_last.try_cast("int")
-    rolling_days = (n_last != "") & (n_prior != "") & (n == n_prior.try_cast("int"))
+    # Two such periods must begin in year 1 or later; longer ones match no rule.
+    days_before = F.datediff(t, F.lit("0001-01-01").cast("date"))
+    rolling_days = (n_last != "") & (n_prior != "") & (n == n_prior.try_cast("int")) & (2 * n.cast("bigint") - 1 <= days_before)
 
     month_to_date = q.rlike(THIS_MONTH) & q.rlike(LAST_MONTH)
 

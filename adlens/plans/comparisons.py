@@ -40,6 +40,11 @@ def period_metrics_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def roas_change_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which segments moved overall ROAS from May to June 2025: by budget or by return."""
+    return periods.roas_change_drivers(tables.facts(spark, base_dir))
+
+
 def compare_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     """May against June 2025 per platform, country and device."""
     return periods.compare_periods(
@@ -242,3 +247,21 @@ vals AS (
 )
 SELECT pair_id, period, metric, value FROM vals WHERE list_contains(wanted, metric)
 """
+
+ROAS_CHANGE_DRIVERS_SQL = """
+WITH s AS (
+  SELECT platform, country, device,
+    COALESCE(SUM(spend) FILTER (date < DATE '2025-06-01'), 0)::DOUBLE AS s1,
+    COALESCE(SUM(spend) FILTER (date >= DATE '2025-06-01'), 0)::DOUBLE AS s2,
+    100.0 * COALESCE(SUM(conversions) FILTER (date < DATE '2025-06-01'), 0)::DOUBLE AS r1,
+    100.0 * COALESCE(SUM(conversions) FILTER (date >= DATE '2025-06-01'), 0)::DOUBLE AS r2
+  FROM spend_facts WHERE date BETWEEN DATE '2025-05-01' AND DATE '2025-06-30' GROUP BY ALL),
+t AS (SELECT *, NULLIF(SUM(s1) OVER (), 0) AS t1, NULLIF(SUM(s2) OVER (), 0) AS t2, SUM(r1) OVER () AS a1 FROM s)
+SELECT platform, country, device, s1 / t1 AS share_first, s2 / t2 AS share_second,
+  r1 / NULLIF(s1, 0) AS roas_first, r2 / NULLIF(s2, 0) AS roas_second,
+  CASE WHEN t1 IS NOT NULL AND t2 IS NOT NULL THEN
+    ROUND(CASE WHEN s1 = 0 THEN 0 ELSE (s2 / t2 - s1 / t1) * (r1 / s1 - a1 / t1) END, 9) END AS shift_effect,
+  CASE WHEN t1 IS NOT NULL AND t2 IS NOT NULL THEN
+    ROUND(CASE WHEN s1 = 0 THEN r2 / t2 - r1 / t1 - s2 / t2 * a1 / t1 ELSE r2 / t2 - s2 / t2 * r1 / s1 END, 9) END AS own_effect
+FROM t
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.operators import ingest
-from adlens.sources import tables
+from adlens.sources import exports, tables
 
 
 def normalize_raw(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -161,3 +161,8 @@ TABLE_STATUS_SQL = """
 SELECT 'spend_facts' AS table_name, TRUE AS exists, COUNT(*) AS num_rows FROM spend_facts
 UNION ALL SELECT 'spend_archive', FALSE, NULL
 """
+
+
+def csv_export_read(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every record of the delivered export files as a raw line, numbered in its file."""
+    return exports.parse_exports(tables.export_files(spark, base_dir))

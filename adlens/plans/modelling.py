@@ -16,10 +16,10 @@ from adlens.sources import tables
 GUARD_MAX_TEST_ROWS = 50
 
 
-def training_set(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Serving model rows; the count of rows dropped for missing features is recorded
-    in the observation named 'training_set' once the result is computed."""
-    return features.training_set(tables.facts(spark, base_dir), observation=Observation("training_set"))
+def training_set(spark: SparkSession, base_dir: str, dropped: Observation | None = None) -> DataFrame:
+    """Serving model rows.  Pass an ``Observation`` to read from it, once the result is
+    computed, how many rows were dropped for missing features."""
+    return features.training_set(tables.facts(spark, base_dir), observation=dropped)
 
 
 def calendar_features(spark: SparkSession, base_dir: str) -> DataFrame:

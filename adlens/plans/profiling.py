@@ -7,11 +7,14 @@ views; the tests compare both.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import kpis, quality
 from adlens.schema import DATA_COLUMNS, FACT_COLUMNS, MEASURES
-from adlens.sources import tables
+from adlens.session import new_path
+from adlens.sources import exports, tables
 
 
 def row_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -34,6 +37,23 @@ def segment_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpis.segment_kpis(tables.facts(spark, base_dir))
 
 
+def monthly_kpi_cube(spark: SparkSession, base_dir: str, saved_under: str | None = None) -> DataFrame:
+    """The monthly KPI table that dashboards read, saved and read back.
+
+    Every run writes a folder of its own under ``saved_under`` (by default in the
+    session's shared folder), named by time: the newest holds the table's rows, so a
+    rerun leaves no second copy in it and readers never see half a table.
+    """
+    path = f"{saved_under or new_path(spark, 'tables/monthly_kpi_cube')}/saved={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
+    kpis.monthly_cube(tables.facts(spark, base_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def clean_export_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Modelling-ready rows straight from the delivered export files."""
+    return quality.clean_export_records(exports.parse_exports(tables.export_files(spark, base_dir)))
+
+
 def trend_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpis.trend_table(kpis.daily_kpis(tables.facts(spark, base_dir)))
 
@@ -257,3 +277,19 @@ STANDARDIZE_FEATURES_SQL = (
     + ", ".join(f"CASE WHEN s_{c} = 0 THEN 0.0 ELSE ({c}::DOUBLE - m_{c}) / s_{c} END AS z_{c}" for c in MEASURES)
     + " FROM c, s"
 )
+
+MONTHLY_KPI_CUBE_SQL = """
+SELECT month, CONCAT_WS(',', CASE WHEN GROUPING(platform) = 0 THEN 'platform' END,
+    CASE WHEN GROUPING(country) = 0 THEN 'country' END, CASE WHEN GROUPING(device) = 0 THEN 'device' END) AS grouped_by,
+  platform, country, device, CAST(COALESCE(SUM(spend), 0) AS DECIMAL(38,9)) AS spend,
+  COALESCE(SUM(clicks), 0)::BIGINT AS clicks, COALESCE(SUM(impressions), 0)::BIGINT AS impressions,
+  COALESCE(SUM(conversions), 0)::BIGINT AS conversions, COALESCE(SUM(conversions), 0)::BIGINT * 100 AS revenue,
+  COALESCE(SUM(spend), 0)::DOUBLE / NULLIF(SUM(conversions), 0) AS cac,
+  COALESCE(SUM(conversions), 0) * 100.0 / NULLIF(SUM(spend)::DOUBLE, 0) AS roas,
+  COALESCE(SUM(clicks), 0)::DOUBLE / NULLIF(SUM(impressions), 0) AS ctr,
+  COALESCE(SUM(spend), 0)::DOUBLE / NULLIF(SUM(clicks), 0) AS cpc,
+  COALESCE(SUM(conversions), 0)::DOUBLE / NULLIF(SUM(clicks), 0) AS cvr,
+  COALESCE(SUM(spend), 0)::DOUBLE / NULLIF(SUM(impressions) / 1000.0, 0) AS cpm
+FROM (SELECT DATE_TRUNC('month', date)::DATE AS month, * FROM spend_facts WHERE date IS NOT NULL) f
+GROUP BY month, CUBE (platform, country, device)
+"""
