@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words and steps kept by one worker process, some hundred bytes each; beyond that it
 #: starts afresh.
-MAX_WORDS, MAX_STEPS = 250_000, 150_000
+MAX_WORDS, MAX_STEPS = 300_000, 350_000
 #: Ids handed to the streaming decoder at a time.
 DECODED_AT_ONCE = 1 << 16
 
