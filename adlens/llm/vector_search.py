@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from adlens.session import ensure_rdd_checkpoint_dir
 
 #: Vectors that the index is fitted on at most, and of them how many measure its recall.
-SAMPLE, PROBES = 8000, 500
+SAMPLE, PROBES = 8000, 250
 #: Vectors in a partition on average, and most partitions.
 PARTITION_ROWS, MAX_PARTITIONS = 1000, 256
 #: Neighbours of each vector in the graph.
@@ -73,8 +73,8 @@ class Router:
 def neighbour_graph(rows: np.ndarray, k: int) -> np.ndarray:
     """The ``k`` nearest other rows of each row."""
     near = []
-    for at in range(0, len(rows), 512):
-        scores = rows[at : at + 512] @ rows.T
+    for at in range(0, len(rows), 128):
+        scores = rows[at : at + 128] @ rows.T
         scores[np.arange(len(scores)), at + np.arange(len(scores))] = -np.inf
         near.append(np.argpartition(-scores, k - 1, axis=1)[:, :k])
     return np.concatenate(near)
@@ -137,7 +137,8 @@ def fit(sample: np.ndarray, longest: float, parts: int, k: int, seed: int = 5) -
     tested = rng.choice(len(sample), min(PROBES, len(sample)), replace=False)
     scores = query[tested] @ base.T
     scores[np.arange(len(tested)), tested] = -np.inf
-    best = np.argsort(-scores, axis=1)[:, : min(k, len(sample) - 1)]
+    count = min(k, len(sample) - 1)
+    best = np.argpartition(scores, len(sample) - count, axis=1)[:, -count:]
     likely = router.probabilities(query[tested])
     # The probability that comes before a neighbour's partition is what a query must pass to reach it.
     needed = np.array([[p[p > p[filed[n]]].sum() for n in row] for p, row in zip(likely, best)])
