@@ -9,6 +9,7 @@ finds there exactly.  How many that must be is measured on the sample.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +23,7 @@ from adlens.session import ensure_rdd_checkpoint_dir
 #: Vectors that the index is fitted on at most, and of them how many measure its recall.
 SAMPLE, PROBES = 8000, 250
 #: Vectors in a partition on average, and most partitions.
-PARTITION_ROWS, MAX_PARTITIONS = 1000, 256
+PARTITION_ROWS, MAX_PARTITIONS = 4000, 256
 #: Neighbours of each vector in the graph.
 GRAPH_NEIGHBOURS = 12
 #: Share of true neighbours that the probed partitions of sample queries must hold.
@@ -174,8 +175,14 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, id_column: str = "
     if not total:
         return vectors.sparkSession.createDataFrame([], schema)
     parts = 1 << int(np.clip(np.round(np.log2(total / PARTITION_ROWS)), 0, np.log2(MAX_PARTITIONS)))
-    sample = classes.orderBy(F.xxhash64("node"), "node").limit(SAMPLE).select("v").toPandas()["v"]
-    router = fit(np.vstack(sample.to_numpy()), longest, parts, k)
+
+    def fitted(rows: pd.DataFrame) -> pd.DataFrame:
+        ordered = rows.sort_values("node")["v"]
+        return pd.DataFrame({"router": [pickle.dumps(fit(np.vstack(ordered.to_numpy()), longest, parts, k))]})
+
+    # The sample has a fixed bound, so one task holds it; only the network comes back.
+    sample = classes.select("node", "v").orderBy(F.xxhash64("node"), "node").limit(SAMPLE)
+    router = pickle.loads(sample.groupBy().applyInPandas(fitted, "router binary").first()["router"])
 
     @F.pandas_udf("int")
     def partition_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -214,8 +221,10 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, id_column: str = "
             best = np.argpartition(-rough, some - 1, axis=1)[:, :some]
             # Summed in one order wherever a vector stands, so equal scores stay equal.
             exact = (q[at : at + 256, None, :] * v[best]).sum(axis=2)
+            first = np.lexsort((filed["node"].to_numpy()[best], -exact), axis=1)[:, : k + 1]
+            best, exact = np.take_along_axis(best, first, 1), np.take_along_axis(exact, first, 1)
             out.append(pd.DataFrame({
-                "query": np.repeat(asked["node"].to_numpy()[at : at + 256], some),
+                "query": np.repeat(asked["node"].to_numpy()[at : at + 256], best.shape[1]),
                 "node": filed["node"].to_numpy()[best].ravel(), "score": exact.ravel(),
             }))
         return pd.concat(out)
