@@ -93,9 +93,6 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
     """How probable every document is to a word-pair model of the documents not held out."""
-    docs = read_table(spark, base_dir, "documents")
     held_out = in_fold("doc_id", 5, 1)
-    model = katz.train(docs.where(~held_out).select("text"))
-    return katz.score(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score"
-    )
+    found = katz.likelihoods(read_table(spark, base_dir, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -3,6 +3,7 @@ rows.  All texts are made up for the tests."""
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -70,28 +71,67 @@ def test_leaks_are_found_with_changed_words_and_clean_texts_left_alone(spark):
     assert decontamination.leaks(table, bench.limit(0)).count() == 0
 
 
-def test_word_pairs_sum_to_one_and_scores_follow_the_definition(spark):
-    texts = ["a b a b c", "b c a", "", "a a a b", None, "c b a d", "a b"]
-    model = katz.train(spark.createDataFrame([(t,) for t in texts], "text string"))
-    words = {r["word"]: r for r in model.words.collect()}
-    pairs = {(r["before"], r["word"]): r["p"] for r in model.pairs.collect()}
-
-    def probability(before, word):
-        single = words[word]["p"] if word in words else model.unknown
-        weight = words[before]["backoff"] if before in words and words[before]["backoff"] else 1.0
-        return pairs.get((before, word), weight * single)
-
-    known = [w for w, r in words.items() if r["p"]]
-    for before in [*known, katz.BEGIN, 99]:
-        assert sum(probability(before, w) for w in [*known, -7]) == pytest.approx(1)
-    asked = ["a b z", "B\nb", None, "z z"]
-    got = {r["doc_id"]: r for r in katz.score(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), model).collect()}
-    for i, text in enumerate(asked):
-        tokens = [int(t) for t in katz.token_hashes(text)]
-        assert got[i]["score"] == pytest.approx(sum(math.log10(probability(*p)) for p in zip(tokens, tokens[1:])))
-        assert got[i]["n_tokens"] == len(tokens) - 1
-    empty = katz.train(spark.createDataFrame([], "text string"))
-    assert katz.score(spark.createDataFrame([(1, "a")], "doc_id long, text string"), empty).first()["score"] == 0
+def plain_backoff_model(texts):
+    """Probabilities of the words and pairs of ``texts``, straight from the definition."""
+    sequences = [["<", *(t or "").lower().split(), ">"] for t in texts]
+    singles = Counter(w for s in sequences for w in s[1:])
+    pairs = Counter(p for s in sequences for p in zip(s, s[1:]))
+    n, before = sum(singles.values()), Counter(h for s in sequences for h in s[:-1])
+
+    def less(counts):
+        n_of = Counter(counts.values())
+        off = {r: r - (r + 1) * n_of[r + 1] / n_of[r] if n_of[r] else 0.5 for r in range(1, 6)}
+        return lambda c: off[min(c, 5)] if 0 < off[min(c, 5)] < min(c, 5) else 0.5
+
+    less_single, less_pair = less(singles), less(pairs)
+    unknown = sum(less_single(c) for c in singles.values()) / n
+    single = lambda w: (singles[w] - less_single(singles[w])) / n if w in singles else unknown
+
+    def probability(h, w):
+        if (h, w) in pairs:
+            return (pairs[h, w] - less_pair(pairs[h, w])) / before[h]
+        after = [x for x in singles if (h, x) in pairs]
+        free = sum(less_pair(pairs[h, x]) for x in after) / before[h] if after else 1.0
+        return free / (1 - sum(map(single, after))) * single(w)
+
+    return singles, n, probability
+
+
+@pytest.mark.parametrize("block", [1, 40, 1 << 21])
+def test_likelihoods_follow_the_definition_of_backoff(spark, monkeypatch, block):
+    monkeypatch.setattr(katz, "BLOCK_TOKENS", block)
+    monkeypatch.setattr(katz, "LEAST_RANGE_BITS", 2)
+    rng = random.Random(4)
+    learned = ["a b a b c", "b c a", "", "a a a b", None, "c b a d", "a b"] + [" ".join(rng.choices("abcdefghijklmnop", range(1, 17), k=30)) for _ in range(20)]
+    asked = ["a b z", "B\nb", None, "z z", "p\u00a0p \t a", "a a a b"]
+    singles, n, probability = plain_backoff_model(learned)
+    for before in [*singles, "<", "never"]:
+        if before != ">":
+            assert sum(probability(before, w) for w in [*singles, "never"]) == pytest.approx(1)
+    rows = [(i, t, 0) for i, t in enumerate(learned + asked)] + [(len(learned), asked[0], 0), (None, "a b", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, block int").repartition(3)
+    got = katz.likelihoods(docs, F.col("doc_id") < len(learned)).collect()
+    assert sorted(r["doc_id"] or -1 for r in got) == sorted(i or -1 for i, _, _ in rows)
+    texts = {i: t for i, t, _ in rows}
+    for row in got:
+        tokens = ["<", *(texts[row["doc_id"]] or "").lower().replace("\u00a0", "_").split(), ">"]
+        assert row["score"] == pytest.approx(sum(math.log10(probability(*p)) for p in zip(tokens, tokens[1:])))
+        assert row["base_score"] == pytest.approx(sum(math.log10((singles[w] + 0.5) / (n + 0.5 * (len(singles) + 1))) for w in tokens[1:]))
+        assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(tokens) - 1, sum(w in singles for w in tokens[1:]), n)
+
+
+def test_likelihoods_without_rows_or_anything_to_learn(spark):
+    docs = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string")
+    assert [r["score"] for r in katz.likelihoods(docs, F.lit(False)).collect()] == [0, 0]
+    assert katz.likelihoods(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_words_of_long_texts_do_not_depend_on_pieces(monkeypatch):
+    text = "One two  three\n" * 9 + "x" * 50 + " \t end"
+    whole = katz.token_hashes(text)
+    for piece in (1, 2, 7, 16, 64):
+        monkeypatch.setattr(katz, "PIECE", piece)
+        assert (katz.token_hashes(text) == whole).all()
 
 
 def test_nearest_vectors_against_brute_force(spark):
