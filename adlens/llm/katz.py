@@ -7,7 +7,7 @@ each word's followers sum to exactly one.  For a token ``w`` after ``h``:
     P(w | h) = (count(h, w) - taken off) / count(h)   if the pair was seen
              = backoff(h) * P(w)                      otherwise
 
-Texts are staged in blocks of about two million tokens.  A block asks for each of its
+Texts are staged in blocks of about a million tokens.  A block asks for each of its
 distinct words and pairs once, in one shuffle that also adds up the counts; the table of
 counts is stored by ranges of hashes.  The counts go back to the blocks in the order in
 which they were asked for, so no text is shuffled by the word and no table has to fit into
@@ -36,7 +36,7 @@ BEGIN, END = 1, 2
 #: The added count of the plain single-word score.
 ADDED = 0.5
 #: Tokens in a block, and how many a range of hashes holds at most on average.
-BLOCK_TOKENS = 1 << 21
+BLOCK_TOKENS = 1 << 20
 #: The fewest ranges of hashes, as a power of two.
 LEAST_RANGE_BITS = 10
 #: Bytes of a text that are split into words at a time.
