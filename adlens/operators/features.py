@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.dates import weekday_monday0
 from adlens.functions.ratios import revenue, roas
-from adlens.operators.joins import attach_row, fits_broadcast
+from adlens.operators.joins import MAX_BROADCAST_BYTES, attach_row, fits_broadcast
 from adlens.operators.ordering import number_rows
 from adlens.schema import DIMENSIONS, SERVING_CATEGORICALS
 
@@ -96,11 +96,11 @@ def encode_labels(df: DataFrame, codes: DataFrame, cols: Sequence[str], unseen:
     """Adds ``<col><suffix>`` from the dictionaries; labels not in them get ``unseen``.
 
     Each lookup is an equi-join on the label.  A dictionary is broadcast after a
-    check of its row count, so a label carried by a large share of the rows costs
+    check of its row count and the bytes of its labels, so a label carried by a large share of the rows costs
     nothing extra; a dictionary beyond the bound is shuffle-joined, where the
     adaptive planner splits skewed partitions of the rows.
     """
-    small = fits_broadcast(codes)
+    small = fits_broadcast(codes) and (codes.agg(F.sum(F.octet_length("label"))).first()[0] or 0) <= MAX_BROADCAST_BYTES
     out = df
     for c in cols:
         d = codes.where(F.col("column_name") == c).select(F.col("label").alias(f"_l_{c}"), F.col("code").alias(f"_c_{c}"))

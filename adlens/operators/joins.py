@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 2_000_000
+#: Bytes of text that a broadcast table may hold.
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def attach_row(rows: DataFrame, one_row: DataFrame) -> DataFrame:
