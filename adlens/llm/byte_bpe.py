@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -116,24 +117,31 @@ class Transducer:
     def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """The next state and the tokens that are certain by then."""
         before, places = self.states[state]
+        steps_of, stay_apart = self.steps_of, self.merges.stay_apart
         grown, ended = [], None
         for node, run in places:
-            after, token = self.steps_of[node].get(byte, (0, -1))
+            step = steps_of[node].get(byte)
+            if step is None:
+                continue
+            after, token = step
             if token >= 0 and ended is None:
                 last = run[-1] if run else before
-                if last < 0 or self.merges.stay_apart(last, token):
+                if last < 0 or stay_apart(last, token):
                     ended = (*run, token)
             if after:
                 grown.append((after, run))
         grown.append((0, ended))
-        sure = len(ended)
-        for _, run in grown:  # how far all runs agree
-            while run[:sure] != ended[:sure]:
-                sure -= 1
+        # The first place lies furthest back: where it has no tokens, none are certain.
+        sure = len(ended) if grown[0][1] else 0
+        if sure:
+            for _, run in grown:  # how far all runs agree
+                while run[:sure] != ended[:sure]:
+                    sure -= 1
         out = ended[:sure]
-        places = tuple([(node, run[sure:]) for node, run in grown]) if sure else tuple(grown)
+        if sure:
+            before, grown = out[-1], [(node, run[sure:]) for node, run in grown]
         # The last emitted token only matters to a place right behind it.
-        after = ((out[-1] if out else before) if any(not run for _, run in places) else -1, places)
+        after = (-1 if grown[0][1] else before, tuple(grown))
         number = self.numbers.setdefault(after, len(self.states))
         if number == len(self.states):
             self.states.append(after)
@@ -146,8 +154,9 @@ class Transducer:
             step = known.get(key)
             if step is None:
                 step = known[key] = self._step(state, byte)
-            state = step[0]
-            out += step[1]
+            state, sure = step
+            if sure:
+                out += sure
         out += self.states[state][1][-1][1]  # the place at the end of the piece
         if len(known) > MAX_STEPS:
             self.forget()
@@ -165,38 +174,42 @@ class ByteBpe:
         return _kept, (self.tokens, self.pattern)
 
     def _prepare(self) -> None:
-        self.pieces = regex.compile(self.pattern)
+        self.split = regex.compile(self.pattern).findall
         self.transducer = Transducer(self.tokens)
         self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
         self._ready = True
 
+    def _piece(self, piece: str) -> bytes:
+        data = piece.encode("utf-8", "replace")
+        token = self.transducer.merges.ids.get(data)
+        ids = self.transducer.encode(data) if token is None else [token]
+        packed = self.pieces[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        return packed
+
     def _ids(self, text: str) -> bytes:
-        ids, whole = [], self.transducer.merges.ids
-        for piece in self.pieces.findall(text):
-            data = piece.encode("utf-8", "replace")
-            token = whole.get(data)
-            ids += self.transducer.encode(data) if token is None else [token]
-        return np.array(ids, "<u4").tobytes()
+        kept = self.pieces
+        if len(kept) > MAX_WORDS:
+            kept.clear()
+        return b"".join([kept.get(piece) or self._piece(piece) for piece in self.split(text)])
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers.
 
-        A space between two characters that are no white space always begins a piece,
-        so the words between such spaces are encoded separately and remembered.
+        A space or line end between two characters that are no white space always begins
+        a piece, so the words between them are encoded separately and remembered.
         """
         if not self._ready:
             self._prepare()
-        if _SPACE_AFTER_SPACE.search(text):
+        if _TWO_SPACES.search(text):
             first, *rest = _BEFORE_WORD.split(text)
         else:
-            first, *rest = text.split(" ")
-            if not first:  # the text begins with a space
-                first, rest = " " + rest[0] if rest else "", rest[1:]
+            first, *rest = text.replace("\n", " \n").split(" ")
         words = self.words
         if len(words) > MAX_WORDS:
             words.clear()
         for word in set(rest).difference(words):
-            words[word] = self._ids(" " + word)
+            words[word] = self._ids(word if word[:1] == "\n" else " " + word)
         return self._ids(first) + b"".join(map(words.__getitem__, rest))
 
     def decode(self, ids: Iterable[int]) -> bytes:
@@ -212,7 +225,7 @@ class ByteBpe:
         yield state.decode(b"", final=True)
 
 
-_SPACE_AFTER_SPACE = regex.compile(r"\s ")
+_TWO_SPACES = regex.compile(r"\s\s")
 _BEFORE_WORD = regex.compile(r"(?<=\S) (?=\S)")
 
 
