@@ -1,15 +1,15 @@
 """Cleaning and profiling of the fact table.
 
 Profiles are single aggregates over the table (one scan, partial aggregation on every
-task) unpivoted to one row per column.  Exact quantiles use a distributed sort and
-rank offsets instead of gathering a column's values into one buffer.
+task) unpivoted to one row per column.  Exact quantiles use counts of equal values and
+sums over ranges of values instead of gathering a column's values into one buffer.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,8 +18,8 @@ from adlens.functions.ratios import roas
 from adlens.functions.text import is_blank, strip_ws
 from adlens.operators.kpis import with_row_kpis
 from adlens.operators.joins import attach_row
-from adlens.operators.ordering import number_rows
 from adlens.schema import DATA_COLUMNS, MEASURES, REVENUE_PER_CONVERSION
+from adlens.session import ensure_rdd_checkpoint_dir
 
 REQUIRED = ["date", "platform", "campaign", "spend", "conversions"]
 FILLED_DIMENSIONS = ["account", "country", "device"]
@@ -200,32 +200,45 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float])
     """Linearly interpolated quantiles at positions p*(n-1) of each column's sorted
     non-null values, computed exactly without gathering a column in one place.
 
-    The stacked (column, value) pairs are numbered in value order per column by a
-    distributed sort (``ordering.number_rows``).  Only the rows at the needed ranks
-    are kept.  Returns column_name and q<100p> columns.
+    Equal values are counted first, so a common value is one row from then on.  The
+    counts are spread over tasks by ranges of values and written once to the checkpoint
+    folder.  Sums per range tell which ranges hold the wanted positions, and only those
+    are searched.  Returns column_name and q<100p> columns.
     """
+    ensure_rdd_checkpoint_dir(df.sparkSession)
     values = _stacked_measures(df, cols).where(F.col("x").isNotNull())
-    ranked = number_rows(values, ["column_name", "x"], "_rank", within="column_name")
-    totals = values.groupBy("column_name").agg(F.count(F.lit(1)).alias("_total"))
-    ranked = ranked.join(F.broadcast(totals), "column_name")
-    wanted = []
-    for p in probs:
-        h = F.lit(p) * (F.col("_total") - 1)
-        lo = F.floor(h)
-        wanted.append(F.struct(F.lit(p).alias("p"), lo.cast("long").alias("lo"), (h - lo).alias("frac")))
-    picks = ranked.withColumn("q", F.explode(F.array(*wanted))).where(
-        (F.col("_rank") == F.col("q.lo")) | (F.col("_rank") == F.col("q.lo") + 1)
+    counted = values.groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("n"))
+    ranges = counted.repartitionByRange("column_name", "x").withColumn("range", F.spark_partition_id()).checkpoint()
+
+    column = Window.partitionBy("column_name")
+    ends = ranges.groupBy("column_name", "range").agg(F.sum("n").alias("held")).select(
+        "column_name",
+        "range",
+        (F.sum("held").over(column.orderBy("range")) - F.col("held")).alias("before"),
+        F.sum("held").over(column).alias("total"),
+        "held",
     )
-    picked = picks.groupBy("column_name", F.col("q.p").alias("p")).agg(
-        F.max(F.when(F.col("_rank") == F.col("q.lo"), F.col("x"))).alias("x_lo"),
-        F.max(F.when(F.col("_rank") == F.col("q.lo") + 1, F.col("x"))).alias("x_hi"),
-        F.first("q.frac").alias("frac"),
+    place = F.col("p") * (F.col("total") - 1)
+    wanted = (
+        ends.withColumn("p", F.explode(F.array(*map(F.lit, probs))))
+        .withColumns({"low": F.floor(place), "share": place - F.floor(place)})
+        .withColumn("at", F.explode(F.array("low", F.col("low") + 1)))
+        .where((F.col("at") >= F.col("before")) & (F.col("at") < F.col("before") + F.col("held")))
+        .groupBy("column_name", "range", "before")
+        .agg(F.collect_list(F.struct("p", "low", "share", "at")).alias("wanted"))  # two a quantile at most
     )
-    value = F.when(
-        F.col("x_hi").isNull() | (F.col("frac") == 0), F.col("x_lo")
-    ).otherwise(F.col("x_lo") + (F.col("x_hi") - F.col("x_lo")) * F.col("frac"))
-    picked = picked.select("column_name", "p", value.alias("v"))
-    return picked.groupBy("column_name").agg(
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("column_name", "range").orderBy("x"))
+    found = (
+        ranges.join(F.broadcast(wanted), ["column_name", "range"])
+        .withColumn("upto", upto)
+        .select("column_name", "x", "n", "upto", F.inline("wanted"))
+        .where((F.col("at") < F.col("upto")) & (F.col("at") >= F.col("upto") - F.col("n")))
+    )
+    low, high = (F.max(F.when(F.col("at") == F.col("low") + i, F.col("x"))) for i in (0, 1))
+    share = F.max("share")
+    value = F.when(high.isNull() | (share == 0), low).otherwise(low + (high - low) * share)
+    quantiles = found.groupBy("column_name", "p").agg(value.alias("v"))
+    return quantiles.groupBy("column_name").agg(
         *[F.max(F.when(F.col("p") == p, F.col("v"))).alias(f"q{int(round(p * 100))}") for p in probs]
     )
 

@@ -5,6 +5,7 @@ import os
 import tempfile
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,3 +121,14 @@ def test_cube_tells_totals_from_null_labels(spark):
     by_country = {r["country"]: float(r["spend"]) for r in got if r["grouped_by"] == "country"}
     assert by_country == {None: 1.0, "US": 2.0}
     assert [float(r["spend"]) for r in got if r["grouped_by"] == ""] == [3.0]
+
+
+def test_quantiles_with_a_common_value_equal_those_of_sorted_values(spark):
+    common = [3.0] * 500 + [float(i % 97) for i in range(300)] + [None] * 7
+    rows = [(x, float(i) if i < 2 else None, None) for i, x in enumerate(common)]
+    df = spark.createDataFrame(rows, "many double, two double, none double").repartition(5)
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+    found = {r["column_name"]: list(r)[1:] for r in quality.exact_quantiles(df, df.columns, probs).collect()}
+    assert found.keys() == {"many", "two"}
+    assert found["many"] == pytest.approx(np.quantile([x for x in common if x is not None], probs))
+    assert found["two"] == pytest.approx(probs)
