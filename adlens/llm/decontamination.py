@@ -4,11 +4,13 @@ A hash of ten consecutive words misses a passage in which every tenth word diffe
 Spaced seeds hash only some of the words in a window and ignore those at fixed other
 places, so a changed word does no harm there.  Windows of benchmark items and of
 documents with the same seed hash are joined; around each such hit the item is laid
-over the document and compared word by word.
+over the document and compared word by word.  Short items have no words to spare: they
+are found by the hash of all their words.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,54 +18,92 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Places of a window that count (1) and that are ignored (0).
-MASKS = ("110101011", "101100111", "111011001")
-SPAN = len(MASKS[0])
 #: An overlap is a leak if this share of words agrees in a stretch of this many words,
 #: or in the whole item if that is shorter.
 STRETCH, AGREEMENT = 16, 0.75
+#: In items of fewer words all must agree: with another word they say something else.
+LEAST_CHANGEABLE = 9
+#: Places of a window that count (1) and that are ignored (0), by the number of words
+#: from which an item is looked for with them.
+MASKS = {n: ("1" * n,) for n in range(1, LEAST_CHANGEABLE)} | {9: ("110101011", "101100111", "111011001")}
 #: Bits of the filter that tells tasks which hashes cannot occur in the benchmark.
 FILTER_BITS = 24
 #: Characters hashed together, which bounds memory on long texts.
 CHARS_AT_ONCE = 1 << 20
 
-_OCTETS = np.arange(256)
-_IN_WORD = (_OCTETS >= 128) | np.isin(_OCTETS, np.frombuffer(b"abcdefghijklmnopqrstuvwxyz0123456789", np.uint8))
+#: Letters of scripts that put no spaces between words: Thai and Lao, Burmese, Khmer, Tai
+#: scripts, Balinese, Javanese, kana, Chinese characters, Yi, Tangut and Nushu.
+_WITHOUT_SPACES = [
+    (0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19FF), (0x1A20, 0x1AAF), (0x1B00, 0x1B7F), (0x2E80, 0x312F),
+    (0x3190, 0xA4CF), (0xA980, 0xA9FF), (0xAA60, 0xAADF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x16FE0, 0x18DFF), (0x1AFF0, 0x1B2FF),
+    (0x20000, 0x3FFFF),
+]
+_SEPARATOR, _IN_WORD, _ALONE, _MARK = range(4)
+
+
+def _kinds_of_characters() -> np.ndarray:
+    kinds = np.full(0x110000, _IN_WORD, np.uint8)
+    for first, last in _WITHOUT_SPACES:
+        kinds[first : last + 1] = _ALONE
+    for code in range(0x40000):
+        category = unicodedata.category(chr(code))
+        if category[0] in "PZ" or category in ("Cc", "Cf", "Sk") or code < 128 and category[0] == "S":
+            kinds[code] = _SEPARATOR
+        elif category[0] == "M":
+            kinds[code] = _MARK
+        elif category[0] == "S":
+            kinds[code] = _ALONE
+    return kinds
+
+
+_KINDS = _kinds_of_characters()
 _WEIGHTS = np.random.default_rng(1).integers(0, 1 << 63, 4096, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def word_hashes(text: str | None) -> np.ndarray:
     """A 64-bit hash of each word.  Words are runs of letters and digits in lower case;
-    punctuation and white space only separate them."""
+    punctuation and white space only separate them.  In scripts without spaces each
+    character counts as a word, as do symbols outside ASCII."""
     text, parts, at = (text or "").lower(), [], 0
     while at < len(text):
-        end = text.find(" ", at + CHARS_AT_ONCE)
-        end = len(text) if end < 0 else end
+        end = at + CHARS_AT_ONCE
+        while end < len(text) and _KINDS[ord(text[end])] in (_IN_WORD, _MARK):
+            end += 1
         parts.append(_hashed(text[at:end]))
         at = end
     return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
 
 
 def _hashed(text: str) -> np.ndarray:
-    octets = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
-    inside = _IN_WORD[octets]
-    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
-    begins, lengths = edges[::2], edges[1::2] - edges[::2]
-    if not len(begins):
+    codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+    kinds = _KINDS[codes]
+    inside = kinds != _SEPARATOR
+    before = np.concatenate([[np.uint8(_SEPARATOR)], kinds[:-1]])
+    begins = inside & ((before == _SEPARATOR) | (kinds == _ALONE) | (before == _ALONE) & (kinds == _IN_WORD))
+    firsts = np.flatnonzero(begins[inside])
+    if not len(firsts):
         return np.zeros(0, np.uint64)
-    firsts = np.cumsum(lengths) - lengths
-    place = np.arange(lengths.sum()) - np.repeat(firsts, lengths)
-    sums = np.add.reduceat((octets[inside] + np.uint64(1)) * _WEIGHTS[place % len(_WEIGHTS)], firsts)
+    n = np.count_nonzero(inside)
+    place = np.arange(n) - np.repeat(firsts, np.diff(firsts, append=n))
+    sums = np.add.reduceat((codes[inside] + np.uint64(1)) * _WEIGHTS[place % len(_WEIGHTS)], firsts)
     return sums ^ (sums >> np.uint64(29))
 
 
-def seeds(words: np.ndarray) -> np.ndarray:
-    """A row for each mask with the seed hash of each window of ``SPAN`` words."""
-    n = len(words) - SPAN + 1
-    if n <= 0:
-        return np.zeros((len(MASKS), 0), np.int64)
-    rows = [sum(words[i : i + n] * _WEIGHTS[k * SPAN + i] for i in range(SPAN) if mask[i] == "1") for k, mask in enumerate(MASKS)]
-    return np.array(rows).view(np.int64)
+def masks_for(n_words: int) -> int:
+    """The key in ``MASKS`` of the masks that find an item of so many words."""
+    return max((n for n in MASKS if n <= n_words), default=0)
+
+
+def seeds(words: np.ndarray, masks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The seed hash of each window under each of the masks, and the window's first word."""
+    hashes, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for k, mask in enumerate(MASKS.get(masks, ())):
+        n = len(words) - len(mask) + 1
+        if n > 0:
+            weights = _WEIGHTS[(masks * 8 + k) * STRETCH :]
+            hashes.append(sum(words[i : i + n] * weights[i] for i, counts in enumerate(mask) if counts == "1"))
+            places.append(np.arange(n))
+    return np.concatenate(hashes).view(np.int64), np.concatenate(places)
 
 
 def _slots(hashes: np.ndarray) -> list[np.ndarray]:
@@ -72,31 +112,43 @@ def _slots(hashes: np.ndarray) -> list[np.ndarray]:
     return [bits >> np.uint64(64 - FILTER_BITS), bits >> np.uint64(63 - 2 * FILTER_BITS) & np.uint64((1 << FILTER_BITS) - 1)]
 
 
-def seed_hits(texts: DataFrame, id_name: str, keep: np.ndarray | None = None) -> DataFrame:
-    """The seeds of all windows of all texts: ``seed``, the id and ``place``, the number
-    of the window's first word.  ``keep`` leaves out hashes that the filter lacks."""
+def seed_hits(texts: DataFrame, id_name: str, keep: np.ndarray | None = None, used: list[int] | None = None) -> DataFrame:
+    """The seeds of all windows of all texts: ``seed``, the id, ``place``, the number of
+    the window's first word, and ``masks``, their key.  Without ``used``, the keys to
+    look with, each text gets those for its length.  ``keep`` leaves out hashes that the
+    filter lacks."""
+
+    def hits_of(text: str | None) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+        words = word_hashes(text)
+        for masks in [masks_for(len(words))] if used is None else used:
+            hashes, places = seeds(words, masks)
+            if keep is not None:
+                first, second = _slots(hashes)
+                at = np.flatnonzero(keep[first] & keep[second])
+                if masks < LEAST_CHANGEABLE:  # the first of equal passages says it all
+                    at = at[np.unique(hashes[at], return_index=True)[1]]
+                hashes, places = hashes[at], places[at]
+            if len(hashes):
+                yield hashes, places, masks
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            hits = []
-            for key, text in zip(batch[id_name], batch["text"]):
-                hashes = seeds(word_hashes(text))
-                if keep is None:
-                    place = np.tile(np.arange(hashes.shape[1]), len(MASKS))
-                    hits.append((key, hashes.ravel(), place))
-                elif hashes.size:
-                    first, second = _slots(hashes)
-                    at = np.nonzero(keep[first] & keep[second])
-                    hits.append((key, hashes[at], at[1]))
-            hits = [h for h in hits if len(h[1])]
+            hits = [(key, *hit) for key, text in zip(batch[id_name], batch["text"]) for hit in hits_of(text)]
             if hits:
+                sizes = [len(h[1]) for h in hits]
                 yield pd.DataFrame({
                     "seed": np.concatenate([h[1] for h in hits]),
-                    id_name: np.repeat([h[0] for h in hits], [len(h[1]) for h in hits]),
+                    id_name: np.repeat([h[0] for h in hits], sizes),
                     "place": np.concatenate([h[2] for h in hits]),
+                    "masks": np.repeat([h[3] for h in hits], sizes),
                 })
 
-    return texts.mapInPandas(found, f"seed long, {id_name} long, place int")
+    return texts.mapInPandas(found, f"seed long, {id_name} long, place int, masks int")
+
+
+def is_leak(size: int, agreeing: int) -> bool:
+    """Whether so many agreeing words in a stretch of ``size`` words are a leak."""
+    return agreeing >= (size if size < LEAST_CHANGEABLE else AGREEMENT * size)
 
 
 def overlap(document: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
@@ -121,8 +173,8 @@ def leaks(
     Returns one row for each such pair with the id columns, ``first_word`` (where the
     best stretch begins, counted in the document's words), ``n_words`` and
     ``n_agreeing``.  Documents without a leak have no row.  Items of fewer than
-    ``SPAN`` words are too short to tell and are never reported; null and empty texts
-    have no words.  Repeated rows count once.
+    ``LEAST_CHANGEABLE`` words are reported where they stand unchanged; null and empty
+    texts have no words.  Repeated rows count once.
     """
     items = benchmark.select(F.col(item_column).cast("long").alias("item"), F.col(item_text_column).alias("text")).where("item is not null")
     known = seed_hits(items, "item")
@@ -133,8 +185,9 @@ def leaks(
     keep[slots.toPandas()["slot"].to_numpy(np.int64)] = True
 
     texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
-    hits = seed_hits(texts, "doc", keep)
-    at = hits.join(known.withColumnRenamed("place", "item_place"), "seed")
+    used = sorted(r["masks"] for r in known.select("masks").distinct().collect())
+    hits = seed_hits(texts, "doc", keep, used).drop("masks")
+    at = hits.join(known.select("seed", "item", F.col("place").alias("item_place")), "seed")
     placed = at.select("doc", "item", (F.col("place") - F.col("item_place")).alias("shift")).distinct()
     placed = placed.join(items.withColumnRenamed("text", "item_text"), "item")
     laid = placed.groupBy("doc").agg(F.collect_set(F.struct("item", "shift", "item_text")).alias("laid"))
@@ -146,7 +199,7 @@ def leaks(
                 words, best = word_hashes(text), {}
                 for one in found:
                     where = overlap(words, word_hashes(one["item_text"]), one["shift"])
-                    if where[2] >= AGREEMENT * where[1]:
+                    if is_leak(*where[1:]):
                         best[one["item"]] = max(best.get(one["item"], where), where, key=lambda w: (w[2], -w[0]))
                 rows += [(doc, item, *where) for item, where in best.items()]
             yield pd.DataFrame(rows, columns=["doc", "item", "first_word", "n_words", "n_agreeing"])

@@ -71,6 +71,29 @@ def test_leaks_are_found_with_changed_words_and_clean_texts_left_alone(spark):
     assert decontamination.leaks(table, bench.limit(0)).count() == 0
 
 
+def test_short_items_and_texts_without_spaces_leak_too(spark):
+    items = {
+        1: "Who wrote Faust?", 2: "人工智能正在改变世界各地的教育。", 3: "ฉันชอบอ่านหนังสือ", 4: "吾輩は猫である。名前はまだ無い。", 5: "«Да»", 6: "Who wrote Emma?",
+    }
+    docs = {
+        1: "Quiz: who wrote “Faust”? Who wrote Faust!", 2: "昨天他说，人工智能正在改变世界各地的教育，我同意。", 3: "วันนี้ฉันชอบอ่านหนังสือมาก", 4: "吾輩は犬である、名前はまだ無い",
+        5: "Он сказал: да…", 6: "Who else wrote? 今天天气很好，我们去公园散步吧。",
+    }
+    table = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    got = decontamination.leaks(table, spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in got) == [(i, i) for i in range(1, 6)]
+    assert {r["doc_id"]: r["first_word"] for r in got}[1] == 1
+
+
+def test_words_to_compare_do_not_depend_on_pieces(monkeypatch):
+    text = "One «two» naïve…three 漢字かな and ที่นี่abc x1 😀 हिन्दी " * 3
+    whole = decontamination.word_hashes(text)
+    assert len(decontamination.word_hashes("naïve—«two», 漢字 हिन्दी")) == 5
+    for piece in (1, 2, 7, 16, 64):
+        monkeypatch.setattr(decontamination, "CHARS_AT_ONCE", piece)
+        assert (decontamination.word_hashes(text) == whole).all()
+
+
 def plain_backoff_model(texts):
     """Probabilities of the words and pairs of ``texts``, straight from the definition."""
     sequences = [["<", *(t or "").lower().split(), ">"] for t in texts]
