@@ -24,8 +24,13 @@ STRETCH, AGREEMENT = 16, 0.75
 #: In items of fewer words all must agree: with another word they say something else.
 LEAST_CHANGEABLE = 9
 #: Places of a window that count (1) and that are ignored (0), by the number of words
-#: from which an item is looked for with them.
-MASKS = {n: ("1" * n,) for n in range(1, LEAST_CHANGEABLE)} | {9: ("110101011", "101100111", "111011001")}
+#: from which an item is looked for with them.  However the changes that ``AGREEMENT``
+#: allows are spread, one window under one of the masks has none of them.
+MASKS = {n: ("1" * n,) for n in range(1, LEAST_CHANGEABLE)} | {
+    9: ("111011", "1001111", "11010011", "111101"),
+    12: ("111011", "110100011", "10010111", "1110011"),
+    16: ("110100010011", "1010010000111", "1110111", "1101001011", "1110010101"),
+}
 #: Bits of the filter that tells tasks which hashes cannot occur in the benchmark.
 FILTER_BITS = 24
 #: Characters hashed together, which bounds memory on long texts.

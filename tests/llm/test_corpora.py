@@ -1,6 +1,7 @@
 """Operators that compare texts or vectors with each other, against brute force on small
 rows.  All texts are made up for the tests."""
 
+import itertools
 import math
 import random
 from collections import Counter
@@ -85,6 +86,18 @@ def test_short_items_and_texts_without_spaces_leak_too(spark):
     assert {r["doc_id"]: r["first_word"] for r in got}[1] == 1
 
 
+@pytest.mark.parametrize("size", range(1, decontamination.STRETCH + 1))
+def test_some_seed_survives_all_changes_that_still_make_a_leak(size):
+    changes = max(n for n in range(size) if decontamination.is_leak(size, size - n))
+    assert changes == (size // 4 if size >= decontamination.LEAST_CHANGEABLE else 0)
+    words, masks = np.arange(1, size + 1, dtype=np.uint64), decontamination.masks_for(size)
+    known = decontamination.seeds(words, masks)[0]
+    for places in itertools.combinations(range(size), changes):
+        changed = words.copy()
+        changed[list(places)] += np.uint64(100)
+        assert (decontamination.seeds(changed, masks)[0] == known).any(), places
+
+
 def test_words_to_compare_do_not_depend_on_pieces(monkeypatch):
     text = "One «two» naïve…three 漢字かな and ที่นี่abc x1 😀 हिन्दी " * 3
     whole = decontamination.word_hashes(text)
