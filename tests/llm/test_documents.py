@@ -89,3 +89,8 @@ def test_odd_pages():
     assert [main_text.main_text(p) for p in (None, "", "<p></p>", "<!-- only", "<script>x")] == [""] * 5
     assert main_text.main_text("no markup at all") == "no markup at all"
     assert main_text.main_text("<div>" * 3000 + "deep") == "deep"
+
+
+def test_text_behind_a_self_closed_drawing_stays():
+    page = f'<article><p>{LONG}</p><svg class="icon"/><p>behind {LONG}</p><svg id="a/b"><text>drawn</text></svg><p>end {LONG}</p></article>'
+    assert main_text.main_text(page) == f"{LONG}\n\nbehind {LONG}\n\nend {LONG}"
