@@ -40,6 +40,8 @@ SIDE_NAMES = frozenset(
 )
 #: Names that only count if they are the whole class or id.
 SIDE_WHOLE_NAMES = frozenset("header masthead site-header page-header top-bar".split())
+#: Parts of names that only describe a layout or a state, such as no-sidebar.
+LAYOUT_PARTS = frozenset("no not has with without".split())
 ARTICLE_ELEMENTS = frozenset(["article", "main"])
 
 #: Blocks labelled by hand.  Words and linked share of the block, of the one before and of
@@ -99,7 +101,35 @@ class Block:
         return self.text.count(" ") + 1
 
 
+@dataclass(eq=False)
+class Element:
+    """An open element: whether it is side matter by its kind or only by its name, and
+    whether it encloses the page's article, in which case its name does not count."""
+
+    tag: str
+    parent: Element | None = None
+    side: bool = False
+    named: bool = False
+    main: bool = False
+    encloses: bool = False
+
+    def __post_init__(self) -> None:
+        above = self.parent
+        self.in_side = self.side or bool(above and above.in_side)
+        self.in_named = self.named or self.in_side or bool(above and above.in_named)
+        self.in_article = self.main or bool(above and above.in_article)
+        #: The outermost article element around it, and the words in that.
+        self.article = above and above.article or (self if self.tag == "article" else None)
+        self.words = 0
+
+    def mark_enclosing(self) -> None:
+        one = self
+        while one and not one.encloses:
+            one.encloses, one = True, one.parent
+
+
 def _is_side(tag: str, attributes: str) -> bool:
+    """Whether an element is side matter by its kind, its role or because it is hidden."""
     if tag in SIDE_ELEMENTS:
         return True
     for kind, value, hidden in _NAMES.findall(attributes) if attributes else ():
@@ -108,10 +138,17 @@ def _is_side(tag: str, attributes: str) -> bool:
             return True
         if kind.lower() == "role" and value in SIDE_ROLES:
             return True
-        if kind.lower() in ("class", "id") and (
-            SIDE_WHOLE_NAMES.intersection(value.split()) or SIDE_NAMES.intersection(re.split(r"[\s_-]+", value))
-        ):
-            return True
+    return False
+
+
+def _is_named_side(attributes: str) -> bool:
+    """Whether a class or the id names side matter."""
+    for kind, value, _ in _NAMES.findall(attributes) if attributes else ():
+        if kind.lower() in ("class", "id"):
+            for name in value.strip("\"'").lower().split():
+                parts = re.split(r"[_-]+", name)
+                if name in SIDE_WHOLE_NAMES or SIDE_NAMES.intersection(parts) and not LAYOUT_PARTS.intersection(parts):
+                    return True
     return False
 
 
@@ -119,13 +156,21 @@ def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order.  Markup may be broken: an end tag closes all
     that was opened since its start tag, and one without a start tag only ends a block."""
     found, text, linked = [], [], []
-    open_tags: list[tuple[str, bool, bool]] = []  # name, side, article
+    elements: list[Element] = []
+    open_tags: list[Element] = []
+    free = 0  # words without a link in no article element, but in main or outside side matter
     opened: Counter[str] = Counter()
 
     def finish() -> None:
+        nonlocal free
         if joined := " ".join(html.unescape("".join(text)).split()):
-            _, side, article = open_tags[-1] if open_tags else ("", False, False)
-            found.append(Block(joined, len(html.unescape("".join(linked)).split()), side, article))
+            around = open_tags[-1] if open_tags else Element("")
+            block = Block(joined, len(html.unescape("".join(linked)).split()), False, around.in_article)
+            found.append((block, around))
+            if around.article:
+                around.article.words += block.words
+            elif around.in_article or not around.in_named:
+                free += block.words - block.linked
         text.clear()
         linked.clear()
 
@@ -147,10 +192,10 @@ def blocks(page: str) -> list[Block]:
             add(" ")
         elif name == "a":
             links = 0 if closing else 1
-        elif name in INLINE and not (attributes and not closing and _is_side(name, attributes)):
-            if closing and open_tags and open_tags[-1][0] == name:
+        elif name in INLINE and not (attributes and not closing and (_is_side(name, attributes) or _is_named_side(attributes))):
+            if closing and open_tags and open_tags[-1].tag == name:
                 finish()
-                opened[open_tags.pop()[0]] -= 1
+                opened[open_tags.pop().tag] -= 1
         else:
             finish()
             links = 0
@@ -160,15 +205,29 @@ def blocks(page: str) -> list[Block]:
             if closing:
                 left = max(opened[name] - 1, 0)
                 while opened[name] > left:
-                    opened[open_tags.pop()[0]] -= 1
+                    opened[open_tags.pop().tag] -= 1
             elif name not in VOID:
-                _, side, article = open_tags[-1] if open_tags else ("", False, False)
+                whole = name in ("html", "body")
                 main = name in ARTICLE_ELEMENTS or "articlebody" in attributes.lower() or 'role="main"' in attributes.lower()
                 opened[name] += 1
-                open_tags.append((name, side or _is_side(name, attributes), article or main))
+                parent = open_tags[-1] if open_tags else None
+                element = Element(name, parent, _is_side(name, attributes), not whole and _is_named_side(attributes), main)
+                open_tags.append(element)
+                elements.append(element)
+                if main and name != "article":
+                    element.mark_enclosing()
     add(page[at:])
     finish()
-    return found
+    # Comments and teasers may be article elements too; the page's article is the longest.
+    articles = [e for e in elements if e.article is e and not e.in_side]
+    longest = max(articles, key=lambda e: e.words, default=None)
+    if longest and longest.words > free:
+        longest.mark_enclosing()
+    for element in elements:  # parents come first
+        element.in_side = element.side or element.named and not element.encloses or bool(element.parent and element.parent.in_side)
+    for block, around in found:
+        block.side = around.in_side
+    return [block for block, _ in found]
 
 
 def features(found: list[Block]) -> np.ndarray:

@@ -94,3 +94,16 @@ def test_odd_pages():
 def test_text_behind_a_self_closed_drawing_stays():
     page = f'<article><p>{LONG}</p><svg class="icon"/><p>behind {LONG}</p><svg id="a/b"><text>drawn</text></svg><p>end {LONG}</p></article>'
     assert main_text.main_text(page) == f"{LONG}\n\nbehind {LONG}\n\nend {LONG}"
+
+
+@pytest.mark.parametrize("body,wrapper,article", [
+    ("single no-sidebar", "page", "div"), ("cookies-not-set", "page", "article"), ("modal social", "page", "div"),
+    ("single", "content-with-sidebar", "div"), ("single", "content-sidebar-wrap", "article"), ("single", "sidebar-left", "main"),
+])
+def test_names_of_a_layout_do_not_hide_the_article(body, wrapper, article):
+    comment = "<article class='comment'><p>a reader says this and that</p></article>"
+    page = (
+        f'<html><body class="{body}"><div class="{wrapper}"><{article}><p>{LONG}</p><p>{LONG} end</p></{article}>'
+        f'<div class="sidebar"><p>{LONG} aside</p></div></div><div id="comments">{comment * 3}</div></body></html>'
+    )
+    assert main_text.main_text(page) == f"{LONG}\n\n{LONG} end"
