@@ -21,9 +21,9 @@ UNDETERMINED = "und"
 #: Byte triples are counted in this many hashed slots (a power of two).
 SLOT_BITS = 15
 SLOTS = 1 << SLOT_BITS
-#: Share of the labelled rows from which a label counts as a language; so there are at
-#: most 1 / MIN_SHARE languages, which bounds the model.
-MIN_SHARE = 0.002
+#: Probability that a triple is any one at random.  It is the same in each language, so
+#: odd text does not fall to the one with the fewest texts.
+ANY_TRIPLE = 1e-3
 #: Triples in a window, rounds of expectation-maximisation, most languages in one text.
 WINDOW, ROUNDS, MAX_LANGUAGES = 32, 15, 4
 #: Neighbouring triples overlap, so their log likelihoods count for a third.
@@ -32,6 +32,8 @@ OVERLAP = 3
 PENALTY = 8.0
 #: Characters looked at together, which bounds memory on long texts.
 CHARS_AT_ONCE = 1 << 20
+#: Triples x languages looked at together, which bounds memory with many languages.
+CELLS_AT_ONCE = 1 << 23
 
 
 def slots(text: str) -> np.ndarray:
@@ -46,17 +48,35 @@ def _parts(text: str) -> Iterator[str]:
 
 @dataclass
 class LanguageModel:
-    """``log_likelihood[slot, i]`` of the byte triples in language ``names[i]``."""
+    """The log likelihoods of the byte triples that were seen in each language, by slot:
+    those of slot ``s`` are ``seen[starts[s] : starts[s + 1]]``, in the languages
+    ``names[i]`` for ``i`` in the same part of ``languages``."""
 
     names: list[str]
-    log_likelihood: np.ndarray
+    starts: np.ndarray
+    languages: np.ndarray
+    seen: np.ndarray
+
+    def likelihoods(self, found: np.ndarray) -> np.ndarray:
+        """A row for each slot in ``found`` and a column for each language."""
+        used = np.flatnonzero(np.bincount(found, minlength=SLOTS))
+        sizes = self.starts[used + 1] - self.starts[used]
+        row = np.repeat(np.arange(len(used)), sizes)
+        at = np.arange(len(row)) + (self.starts[used] - np.cumsum(sizes) + sizes)[row]
+        table = np.full((len(used), len(self.names)), np.log(ANY_TRIPLE / SLOTS), np.float32)
+        table[row, self.languages[at]] = self.seen[at]
+        place = np.zeros(SLOTS, np.int64)
+        place[used] = np.arange(len(used))
+        return table[place[found]]
 
     def windows(self, text: str) -> np.ndarray:
         """The log likelihood of each window of the whole text in each language."""
-        found = []
+        found, step = [], WINDOW * max(1, CELLS_AT_ONCE // (WINDOW * len(self.names)))
         for part in _parts(text):
-            each = self.log_likelihood[slots(part)]
-            found.append(np.add.reduceat(each, np.arange(0, len(each), WINDOW), axis=0) / OVERLAP)
+            triples = slots(part)
+            for at in range(0, len(triples), step):
+                each = self.likelihoods(triples[at : at + step])
+                found.append(np.add.reduceat(each, np.arange(0, len(each), WINDOW), axis=0) / OVERLAP)
         return np.concatenate(found)
 
     def detect(self, text: str | None) -> tuple[str, float, list[str], list[float]]:
@@ -99,29 +119,30 @@ class LanguageModel:
 def train_on(labelled: DataFrame, text_column: str = "text", language_column: str = "lang") -> LanguageModel:
     """Counts the byte triples of all labelled texts by language.
 
-    Every row with a label and a text counts in full.  Each task adds up its rows
-    before anything is shuffled, so what meets is languages x slots, not texts.
+    Every row with a label and a text counts in full, and every label is a language,
+    however rare.  Each task adds up its rows before anything is shuffled, so what meets
+    is the triples seen in each language, not texts.
     """
     rows = labelled.select(F.col(language_column).alias("lang"), F.col(text_column).alias("text")).where("lang is not null and text is not null")
-    least = MIN_SHARE * rows.count()
-    names = sorted(r["lang"] for r in rows.groupBy("lang").count().where(F.col("count") >= least).collect())
+    names = sorted(r["lang"] for r in rows.select("lang").distinct().collect())
+    number = {name: i for i, name in enumerate(names)}
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = {name: np.zeros(SLOTS, np.int64) for name in names}
         for batch in batches:
-            for name, text in zip(batch["lang"], batch["text"]):
-                for part in _parts(text):
-                    sums[name] += np.bincount(slots(part), minlength=SLOTS)
-        for name, counts in sums.items():
-            if (used := np.flatnonzero(counts)).size:
-                yield pd.DataFrame({"lang": name, "slot": used, "n": counts[used]})
-
-    known = rows.where(F.col("lang").isin(names))
-    counts = known.mapInPandas(counted, "lang string, slot int, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n"))
-    table = np.full((SLOTS, len(names)), 0.5)
-    found = counts.toPandas()
-    table[found["slot"].to_numpy(int), found["lang"].map({n: i for i, n in enumerate(names)}).to_numpy(int)] += found["n"].to_numpy(float)
-    return LanguageModel(names, np.log(table / table.sum(axis=0)).astype(np.float32))
+            for name, texts in batch.groupby("lang")["text"]:
+                counts = np.zeros(SLOTS, np.int64)
+                for text in texts:
+                    for part in _parts(text):
+                        counts += np.bincount(slots(part), minlength=SLOTS)
+                used = np.flatnonzero(counts)
+                yield pd.DataFrame({"slot": used, "lang": number[name], "n": counts[used]})
+
+    counts = rows.mapInPandas(counted, "slot int, lang int, n long").groupBy("slot", "lang").agg(F.sum("n").alias("n"))
+    found = counts.toPandas().sort_values(["slot", "lang"])
+    slot, lang, n = (found[c].to_numpy() for c in ("slot", "lang", "n"))
+    share = n / np.bincount(lang, n, len(names))[lang]
+    seen = np.log((1 - ANY_TRIPLE) * share + ANY_TRIPLE / SLOTS).astype(np.float32)
+    return LanguageModel(names, np.searchsorted(slot, np.arange(SLOTS + 1)), lang, seen)
 
 
 def language_column(text: Column | str, model: LanguageModel) -> Column:

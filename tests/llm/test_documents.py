@@ -72,6 +72,19 @@ def test_language_mixtures(spark):
     assert language.train_on(spark.createDataFrame([], "text string, lang string")).detect("abc")[0] == "und"
 
 
+def test_rare_languages_are_learned_and_take_nothing_from_common_ones(spark, monkeypatch):
+    english = "the cat sat on the mat and then it went to the house with the others because of the weather "
+    finnish = "kissa istui matolla ja sitten se meni taloon muiden kanssa koska ulkona oli huono sää "
+    rows = [(f"{english}{i}", "en") for i in range(1000)] + [(finnish, "fi")]
+    model = language.train_on(spark.createDataFrame(rows, "text string, lang string"))
+    assert model.names == ["en", "fi"]
+    odd = english + "qzx#9vk "
+    assert [model.detect(t)[0] for t in (finnish, english, odd)] == ["fi", "en", "en"]
+    whole = model.windows(english * 9)
+    monkeypatch.setattr(language, "CELLS_AT_ONCE", 100)
+    assert (model.windows(english * 9) == whole).all()
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><div class="cookie-notice"><p>%s</p></div>
 <nav><ul><li><a href="/">Home</a></ul></nav>%s<h1>A title &amp; more</h1><p>First <a href="x">linked</a>
 <i>para</i>graph %s</p><p>Short one.</p><p>%s<br>end</p>%s<section id="comments"><p>%s</p></section>
