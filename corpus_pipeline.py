@@ -2,13 +2,13 @@
 
 Each stage takes ``(spark, docs, folder)``, works on all documents that the stage before
 it kept, and returns those it keeps with their columns unchanged; the last returns
-token ids.  Document ids are unique.  Null and empty texts never reach the end: they
+token ids.  Document ids are unique, but rows may have been loaded twice.  Null and empty texts never reach the end: they
 have no language.  ``folder`` holds the tables that stages learn from or compare with.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens.llm import byte_bpe, decontamination, language, quality, simhash
@@ -33,9 +33,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keeps of each group of near-duplicates the document with the smallest id."""
+    """Keeps of each group of near-duplicates the document with the smallest id, and of
+    rows with the same id the one whose other columns, in their order, sort first."""
     copies = simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    same_id = Window.partitionBy("doc_id").orderBy(*[c for c in docs.columns if c != "doc_id"])
+    kept = docs.join(copies, "doc_id", "left_anti").withColumn("nth_of_id", F.row_number().over(same_id))
+    return kept.where("nth_of_id = 1 or doc_id is null").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

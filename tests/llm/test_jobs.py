@@ -32,6 +32,13 @@ def test_models_hold_on_rows_they_did_not_learn_from(spark):
     assert likelihoods["score"].sum() > likelihoods["base_score"].sum()
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    text, other = "one two three four five six seven eight", "nothing here is like what stands in the first of these texts"
+    rows = [(1, text, "b"), (1, text, "a"), (1, text, "a"), (2, text, "a"), (3, other, "a"), (3, other, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert sorted(map(tuple, corpus_pipeline.keep_one_of_copies(spark, docs, "").collect())) == [(1, text, "a"), (3, other, "a")]
+
+
 def test_stages_keep_columns_and_the_end_reads_back(spark, odd_dir):
     docs = read_table(spark, odd_dir, "documents")
     for _, stage in corpus_pipeline.STAGES[:-1]:
