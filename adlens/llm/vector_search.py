@@ -30,6 +30,8 @@ GRAPH_NEIGHBOURS = 12
 TARGET_RECALL = 0.97
 #: Vectors compared with each other in one call; larger partitions are dealt in blocks.
 BLOCK_ROWS = 4096
+#: Pairs of vectors ranked exactly in one step, which bounds memory if many tie.
+PAIRS_AT_ONCE = 1 << 15
 
 
 @dataclass
@@ -153,6 +155,23 @@ def usable(vector: Column) -> Column:
     return F.coalesce(vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def exact_best(queries: np.ndarray, vectors: np.ndarray, nodes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``count`` vectors with the largest inner product with each query, the smaller
+    node first if they tie: numbers of the queries and of the vectors, and the products."""
+    rough, count = queries @ vectors.T, min(count, len(vectors))
+    last = np.partition(rough, -count, axis=1)[:, -count]
+    # Whatever rounding could put among the best is compared exactly.
+    longest = np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max()
+    rounding = 4 * vectors.shape[1] * np.finfo(rough.dtype).eps * longest
+    query, best = np.nonzero(rough >= (last - rounding)[:, None])
+    # Summed in one order wherever a vector stands, so equal scores stay equal.
+    steps = [slice(i, i + PAIRS_AT_ONCE) for i in range(0, len(query), PAIRS_AT_ONCE)]
+    exact = np.concatenate([(queries[query[i]] * vectors[best[i]]).sum(axis=1) for i in steps])
+    order = np.lexsort((nodes[best], -exact, query))
+    first = order[np.arange(len(order)) - np.searchsorted(query, query) < count]
+    return query[first], best[first], exact[first]
+
+
 def nearest(vectors: DataFrame, queries: Column, k: int = 20, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """The ``k`` found nearest others of each row for which ``queries`` holds.
 
@@ -216,16 +235,9 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, id_column: str = "
         q, v = np.vstack(asked["v"].to_numpy()), np.vstack(filed["v"].to_numpy())
         out = []
         for at in range(0, len(q), 256):
-            rough = q[at : at + 256] @ v.T
-            some = min(k + 8, len(v))
-            best = np.argpartition(-rough, some - 1, axis=1)[:, :some]
-            # Summed in one order wherever a vector stands, so equal scores stay equal.
-            exact = (q[at : at + 256, None, :] * v[best]).sum(axis=2)
-            first = np.lexsort((filed["node"].to_numpy()[best], -exact), axis=1)[:, : k + 1]
-            best, exact = np.take_along_axis(best, first, 1), np.take_along_axis(exact, first, 1)
+            query, best, exact = exact_best(q[at : at + 256], v, filed["node"].to_numpy(), k + 1)
             out.append(pd.DataFrame({
-                "query": np.repeat(asked["node"].to_numpy()[at : at + 256], best.shape[1]),
-                "node": filed["node"].to_numpy()[best].ravel(), "score": exact.ravel(),
+                "query": asked["node"].to_numpy()[at + query], "node": filed["node"].to_numpy()[best], "score": exact,
             }))
         return pd.concat(out)
 
