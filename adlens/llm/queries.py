@@ -12,7 +12,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import byte_bpe, decontamination, katz, language, main_text, quality, simhash, token_counts, vector_search
+from adlens.llm import (
+    byte_bpe,
+    decontamination,
+    katz,
+    language,
+    main_text,
+    mixing,
+    quality,
+    simhash,
+    token_counts,
+    vector_search,
+    whitening,
+)
 from adlens.llm.folds import in_fold
 from adlens.sources.tables import read_table
 
@@ -96,3 +108,17 @@ def document_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = in_fold("doc_id", 5, 1)
     found = katz.likelihoods(read_table(spark, base_dir, "documents"), ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document belong in a mix that weighs sources 5, 2, 1 in turn."""
+    mixed = mixing.mix(read_table(spark, base_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 32 strongest whitened coordinates of every vector, from entries in 64ths."""
+    vector = F.col("embedding").cast("array<double>")
+    in_64ths = F.transform(vector, lambda c: F.floor(c * 64) + 1_000_000)
+    embeddings = read_table(spark, base_dir, "embeddings").where(whitening.is_finite(vector))
+    return whitening.whiten(embeddings.select("vec_id", in_64ths.alias("entries")), "vec_id", "entries")
