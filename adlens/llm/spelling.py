@@ -20,7 +20,7 @@ from adlens.session import ensure_rdd_checkpoint_dir
 
 #: Letters whose code points share their last five bits share a count.
 LETTERS = 32
-#: Words that the coarse trees are fitted on at most.
+#: Words that the coarse trees are fitted on, give or take a few by chance.
 SAMPLE = 100_000
 #: Words in a task's share on average, and in a leaf of its own tree at most.
 SHARE_WORDS, LEAF_WORDS = 20_000, 128
@@ -193,7 +193,7 @@ def near_words(words: DataFrame, share_words: int = SHARE_WORDS) -> DataFrame:
     in code-point order; null if there is none).  Null and empty words are left out."""
     words = words.where("length(word) > 0").select("word", F.col("n").cast("long")).checkpoint()
     total = words.count()
-    sample = words.select("word").orderBy(F.xxhash64("word"), "word").limit(SAMPLE).toPandas()["word"]
+    sample = words.select("word").where(F.pmod(F.xxhash64("word"), F.lit(max(1, total))) < SAMPLE).toPandas()["word"]
     shares = Shares(sample.astype(object), total, share_words)
 
     def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
