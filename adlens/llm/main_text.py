@@ -29,14 +29,18 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no text of the page.
 HIDDEN = "script|style|noscript|template|svg|iframe|object|textarea|title|select"
-#: Elements, roles and names (of classes and ids, whole or a part between hyphens) around text that accompanies articles.
+#: Elements and roles around text that accompanies articles.
 SIDE_ELEMENTS = frozenset("nav header footer aside form button dialog menu".split())
 SIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog form menu".split())
+#: Classes and ids, whole or a part between hyphens, of adverts, forms, consent notices and readers' comments.
+FOREIGN_NAMES = frozenset(
+    "ad ads adv advert adverts advertisement advertising comment comments consent cookie cookies disqus gdpr login newsletter replies "
+    "reply respond signup sponsor sponsored subscribe subscription".split()
+)
+#: Those of other side matter.  Within an article some pages also name parts of the text so.
 SIDE_NAMES = frozenset(
-    "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "disqus footer gdpr login menu modal nav navbar navigation newsletter notice notices overlay pagination pager popup promo promoted "
-    "promotion related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe subscription "
-    "toolbar widget".split()
+    "banner breadcrumb breadcrumbs footer menu modal nav navbar navigation notice notices overlay pagination pager popup promo promoted "
+    "promotion related share sharing sidebar social toolbar".split()
 )
 #: Names that only count if they are the whole class or id.
 SIDE_WHOLE_NAMES = frozenset("header masthead site-header page-header top-bar".split())
@@ -45,34 +49,42 @@ LAYOUT_PARTS = frozenset("no not has with without".split())
 ARTICLE_ELEMENTS = frozenset(["article", "main"])
 
 #: Blocks labelled by hand.  Words and linked share of the block, of the one before and of
-#: the one behind; 1 inside an element named above; 1 inside an article, 0 outside one, and
-#: 0.5 on pages that mark none; then 1 if the block belongs to the main text.
+#: the one behind; 0.5 if a name within the article says that it is side matter; 1 inside an
+#: article, 0 outside one, and 0.5 on pages that mark none, for which 1 follows if there is a
+#: long text in an element of the same kind beside it; then 1 if the block belongs to the main
+#: text.  Blocks that surely are side matter are not asked about.
 LABELLED = [
     # In an article, blocks of any length are text, with or without links.
-    (90, 0.0, 12, 0.0, 60, 0.0, 0, 1, 1), (1, 0.0, 90, 0.0, 120, 0.0, 0, 1, 1), (12, 0.0, 6, 1.0, 80, 0.0, 0, 1, 1),
-    (3, 0.0, 40, 0.0, 5, 0.0, 0, 1, 1), (6, 0.0, 70, 0.0, 14, 0.1, 0, 1, 1), (40, 0.3, 30, 0.0, 50, 0.1, 0, 1, 1),
-    (2, 0.0, 1, 0.0, 1, 0.0, 0, 1, 1), (8, 1.0, 50, 0.0, 60, 0.0, 0, 1, 1), (300, 0.0, 0, 0.0, 0, 0.0, 0, 1, 1),
-    (5, 0.5, 80, 0.0, 70, 0.0, 0, 1, 1), (1, 0.0, 0, 0.0, 14, 0.0, 0, 1, 1), (25, 0.0, 25, 0.0, 3, 1.0, 0, 1, 1),
-    # What accompanies it is not, wherever it stands and however long it is.
-    (1, 1.0, 1, 1.0, 1, 1.0, 1, 0, 0), (9, 0.0, 1, 1.0, 12, 0.0, 1, 0, 0), (15, 0.0, 60, 0.0, 0, 0.0, 1, 0, 0),
-    (80, 0.0, 90, 0.0, 40, 0.0, 1, 1, 0), (10, 0.2, 50, 0.0, 70, 0.0, 1, 1, 0), (120, 0.0, 4, 0.0, 60, 0.0, 1, 0, 0),
-    (2, 1.0, 3, 1.0, 2, 1.0, 1, 0.5, 0), (30, 0.1, 90, 0.0, 25, 0.0, 1, 0.5, 0), (60, 0.0, 90, 0.0, 80, 0.0, 1, 0.5, 0),
-    (4, 0.0, 2, 0.0, 5, 0.0, 1, 0.5, 0), (1, 0.0, 90, 0.0, 120, 0.0, 1, 1, 0), (200, 0.0, 150, 0.0, 90, 0.0, 1, 0.5, 0),
+    (90, 0.0, 12, 0.0, 60, 0.0, 0, 1, 0, 1), (1, 0.0, 90, 0.0, 120, 0.0, 0, 1, 0, 1), (12, 0.0, 6, 1.0, 80, 0.0, 0, 1, 0, 1),
+    (3, 0.0, 40, 0.0, 5, 0.0, 0, 1, 0, 1), (6, 0.0, 70, 0.0, 14, 0.1, 0, 1, 0, 1), (40, 0.3, 30, 0.0, 50, 0.1, 0, 1, 0, 1),
+    (2, 0.0, 1, 0.0, 1, 0.0, 0, 1, 0, 1), (8, 1.0, 50, 0.0, 60, 0.0, 0, 1, 0, 1), (300, 0.0, 0, 0.0, 0, 0.0, 0, 1, 0, 1),
+    (5, 0.5, 80, 0.0, 70, 0.0, 0, 1, 0, 1), (1, 0.0, 0, 0.0, 14, 0.0, 0, 1, 0, 1), (25, 0.0, 25, 0.0, 3, 1.0, 0, 1, 0, 1),
+    # A part of an article with the name of side matter is text if it is long and has few links.
+    (60, 0.0, 80, 0.0, 70, 0.0, 0.5, 1, 0, 1), (25, 0.0, 60, 0.0, 40, 0.0, 0.5, 1, 0, 1), (35, 0.1, 50, 0.0, 0, 0.0, 0.5, 1, 0, 1),
+    (150, 0.1, 6, 0.0, 30, 0.0, 0.5, 1, 0, 1), (40, 0.0, 5, 0.0, 3, 1.0, 0.5, 1, 0, 1), (28, 0.2, 0, 0.0, 90, 0.0, 0.5, 1, 0, 1),
+    (3, 0.0, 60, 0.0, 5, 1.0, 0.5, 1, 0, 0), (5, 0.0, 70, 0.0, 0, 0.0, 0.5, 1, 0, 0), (8, 1.0, 60, 0.0, 50, 0.0, 0.5, 1, 0, 0),
+    (2, 1.0, 2, 1.0, 2, 1.0, 0.5, 1, 0, 0), (12, 0.0, 50, 0.0, 70, 0.0, 0.5, 1, 0, 0), (30, 0.9, 80, 0.0, 60, 0.0, 0.5, 1, 0, 0),
+    (60, 0.8, 40, 0.0, 30, 0.0, 0.5, 1, 0, 0), (1, 0.0, 90, 0.0, 80, 0.0, 0.5, 1, 0, 0), (14, 0.5, 0, 0.0, 40, 0.0, 0.5, 1, 0, 0),
     # Outside the article of a page that has one, nothing is.
-    (6, 0.0, 1, 1.0, 90, 0.0, 0, 0, 0), (20, 0.0, 80, 0.0, 6, 0.3, 0, 0, 0), (70, 0.0, 90, 0.0, 0, 0.0, 0, 0, 0),
-    (2, 1.0, 2, 1.0, 2, 1.0, 0, 0, 0), (40, 0.1, 2, 1.0, 12, 0.0, 0, 0, 0), (150, 0.0, 30, 0.0, 30, 0.0, 0, 0, 0),
+    (6, 0.0, 1, 1.0, 90, 0.0, 0, 0, 0, 0), (20, 0.0, 80, 0.0, 6, 0.3, 0, 0, 0, 0), (70, 0.0, 90, 0.0, 0, 0.0, 0, 0, 0, 0),
+    (2, 1.0, 2, 1.0, 2, 1.0, 0, 0, 0, 0), (40, 0.1, 2, 1.0, 12, 0.0, 0, 0, 0, 0), (150, 0.0, 30, 0.0, 30, 0.0, 0, 0, 0, 0),
     # On pages that mark no article, length, links and neighbours tell.
-    (85, 0.0, 10, 0.0, 70, 0.0, 0, 0.5, 1), (60, 0.1, 90, 0.0, 2, 1.0, 0, 0.5, 1), (25, 0.0, 60, 0.0, 45, 0.0, 0, 0.5, 1),
-    (9, 0.0, 2, 1.0, 80, 0.0, 0, 0.5, 1), (3, 0.0, 70, 0.0, 60, 0.0, 0, 0.5, 1), (1, 0.0, 50, 0.0, 90, 0.0, 0, 0.5, 1),
-    (14, 0.0, 40, 0.0, 35, 0.1, 0, 0.5, 1), (45, 0.0, 3, 1.0, 4, 1.0, 0, 0.5, 1), (30, 0.2, 12, 0.0, 30, 0.0, 0, 0.5, 1),
-    (4, 0.0, 1, 1.0, 22, 0.0, 0, 0.5, 1), (2, 0.0, 22, 0.0, 23, 0.0, 0, 0.5, 1), (4, 0.0, 0, 0.0, 0, 0.0, 0, 0.5, 1),
-    (3, 0.0, 30, 0.0, 18, 0.0, 0, 0.5, 1), (6, 0.0, 0, 0.0, 30, 0.0, 0, 0.5, 1), (2, 0.0, 3, 1.0, 40, 0.0, 0, 0.5, 1),
-    (200, 0.0, 0, 0.0, 0, 0.0, 0, 0.5, 1), (18, 0.0, 0, 0.0, 0, 0.0, 0, 0.5, 1), (16, 0.0, 70, 0.0, 0, 0.0, 0, 0.5, 1),
-    (1, 1.0, 1, 1.0, 1, 1.0, 0, 0.5, 0), (3, 1.0, 90, 0.0, 3, 1.0, 0, 0.5, 0), (6, 0.7, 5, 0.8, 70, 0.0, 0, 0.5, 0),
-    (25, 0.9, 4, 1.0, 30, 0.9, 0, 0.5, 0), (5, 0.0, 3, 1.0, 4, 1.0, 0, 0.5, 0), (4, 0.0, 2, 0.0, 3, 0.0, 0, 0.5, 0),
-    (6, 0.0, 80, 0.0, 0, 0.0, 0, 0.5, 0), (5, 0.0, 23, 0.0, 0, 0.0, 0, 0.5, 0), (9, 0.0, 45, 0.0, 0, 0.0, 0, 0.5, 0),
-    (8, 0.3, 60, 0.0, 0, 0.0, 0, 0.5, 0), (12, 0.8, 70, 0.0, 60, 0.0, 0, 0.5, 0),
-    (2, 0.0, 4, 1.0, 3, 0.0, 0, 0.5, 0), (40, 0.8, 50, 0.0, 45, 0.0, 0, 0.5, 0), (7, 0.0, 3, 1.0, 0, 0.0, 0, 0.5, 0),
+    (85, 0.0, 10, 0.0, 70, 0.0, 0, 0.5, 1, 1), (60, 0.1, 90, 0.0, 2, 1.0, 0, 0.5, 1, 1), (25, 0.0, 60, 0.0, 45, 0.0, 0, 0.5, 1, 1),
+    (9, 0.0, 2, 1.0, 80, 0.0, 0, 0.5, 0, 1), (3, 0.0, 70, 0.0, 60, 0.0, 0, 0.5, 0, 1), (1, 0.0, 50, 0.0, 90, 0.0, 0, 0.5, 0, 1),
+    (14, 0.0, 40, 0.0, 35, 0.1, 0, 0.5, 0, 1), (45, 0.0, 3, 1.0, 4, 1.0, 0, 0.5, 1, 1), (30, 0.2, 12, 0.0, 30, 0.0, 0, 0.5, 1, 1),
+    (4, 0.0, 1, 1.0, 22, 0.0, 0, 0.5, 0, 1), (2, 0.0, 22, 0.0, 23, 0.0, 0, 0.5, 0, 1), (4, 0.0, 0, 0.0, 0, 0.0, 0, 0.5, 0, 1),
+    (3, 0.0, 30, 0.0, 18, 0.0, 0, 0.5, 0, 1), (6, 0.0, 0, 0.0, 30, 0.0, 0, 0.5, 0, 1), (2, 0.0, 3, 1.0, 40, 0.0, 0, 0.5, 0, 1),
+    (200, 0.0, 0, 0.0, 0, 0.0, 0, 0.5, 1, 1), (18, 0.0, 0, 0.0, 0, 0.0, 0, 0.5, 1, 1), (16, 0.0, 70, 0.0, 0, 0.0, 0, 0.5, 1, 1),
+    (1, 1.0, 1, 1.0, 1, 1.0, 0, 0.5, 0, 0), (3, 1.0, 90, 0.0, 3, 1.0, 0, 0.5, 0, 0), (6, 0.7, 5, 0.8, 70, 0.0, 0, 0.5, 0, 0),
+    (25, 0.9, 4, 1.0, 30, 0.9, 0, 0.5, 0, 0), (5, 0.0, 3, 1.0, 4, 1.0, 0, 0.5, 0, 0), (4, 0.0, 2, 0.0, 3, 0.0, 0, 0.5, 0, 0),
+    (6, 0.0, 80, 0.0, 0, 0.0, 0, 0.5, 0, 0), (5, 0.0, 23, 0.0, 0, 0.0, 0, 0.5, 0, 0), (9, 0.0, 45, 0.0, 0, 0.0, 0, 0.5, 0, 0),
+    (8, 0.3, 60, 0.0, 0, 0.0, 0, 0.5, 0, 0), (12, 0.8, 70, 0.0, 60, 0.0, 0, 0.5, 0, 0),
+    (2, 0.0, 4, 1.0, 3, 0.0, 0, 0.5, 0, 0), (40, 0.8, 50, 0.0, 45, 0.0, 0, 0.5, 0, 0), (7, 0.0, 3, 1.0, 0, 0.0, 0, 0.5, 0, 0),
+    # Short blocks beside long ones of the same kind are text, even at the end.
+    (5, 0.0, 23, 0.0, 0, 0.0, 0, 0.5, 1, 1), (5, 0.0, 80, 0.0, 0, 0.0, 0, 0.5, 1, 1), (9, 0.0, 45, 0.0, 0, 0.0, 0, 0.5, 1, 1),
+    (2, 0.0, 30, 0.0, 0, 0.0, 0, 0.5, 1, 1), (4, 0.0, 2, 0.0, 3, 0.0, 0, 0.5, 1, 1), (7, 0.0, 60, 0.0, 3, 1.0, 0, 0.5, 1, 1),
+    (6, 0.0, 4, 0.0, 4, 1.0, 0, 0.5, 1, 1), (1, 0.0, 70, 0.0, 5, 0.0, 0, 0.5, 1, 1), (8, 0.3, 60, 0.0, 0, 0.0, 0, 0.5, 1, 1),
+    (2, 1.0, 60, 0.0, 0, 0.0, 0, 0.5, 1, 0), (5, 1.0, 80, 0.0, 3, 1.0, 0, 0.5, 1, 0), (12, 0.8, 70, 0.0, 60, 0.0, 0, 0.5, 1, 0),
 ]
 
 #: How often a labelled block counts if its page marks the article.
@@ -84,7 +96,7 @@ _TAG = re.compile(
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/!?]?[a-zA-Z\[][^<>]*>",
     re.S | re.I,
 )
-_NAMES = re.compile(r"""\b(class|id|role|style)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)|\b(hidden)\b""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 
 
 @dataclass
@@ -93,8 +105,9 @@ class Block:
 
     text: str
     linked: int
-    side: bool
+    side: float
     article: bool
+    beside_long: bool = False
 
     @property
     def words(self) -> int:
@@ -103,20 +116,20 @@ class Block:
 
 @dataclass(eq=False)
 class Element:
-    """An open element: whether it is side matter by its kind or only by its name, and
-    whether it encloses the page's article, in which case its name does not count."""
+    """An open element: whether it is side matter by its kind, how surely it is by its name,
+    and whether it encloses the page's article, in which case its name does not count."""
 
     tag: str
     parent: Element | None = None
     side: bool = False
-    named: bool = False
+    named: float = 0.0
     main: bool = False
     encloses: bool = False
 
     def __post_init__(self) -> None:
         above = self.parent
         self.in_side = self.side or bool(above and above.in_side)
-        self.in_named = self.named or self.in_side or bool(above and above.in_named)
+        self.in_named = bool(self.named or self.in_side or above and above.in_named)
         self.in_article = self.main or bool(above and above.in_article)
         #: The outermost article element around it, and the words in that.
         self.article = above and above.article or (self if self.tag == "article" else None)
@@ -128,28 +141,27 @@ class Element:
             one.encloses, one = True, one.parent
 
 
-def _is_side(tag: str, attributes: str) -> bool:
+def _attributes(text: str) -> dict[str, str]:
+    """An element's attributes by their names in lower case; the first of a name counts."""
+    return {name.lower(): value.strip("\"'").lower() for name, value in reversed(_ATTRIBUTE.findall(text))} if text else {}
+
+
+def _is_side(tag: str, attributes: dict[str, str]) -> bool:
     """Whether an element is side matter by its kind, its role or because it is hidden."""
-    if tag in SIDE_ELEMENTS:
-        return True
-    for kind, value, hidden in _NAMES.findall(attributes) if attributes else ():
-        value = value.strip("\"'").lower()
-        if hidden or kind.lower() == "style" and re.search(r"display\s*:\s*none", value):
-            return True
-        if kind.lower() == "role" and value in SIDE_ROLES:
-            return True
-    return False
-
-
-def _is_named_side(attributes: str) -> bool:
-    """Whether a class or the id names side matter."""
-    for kind, value, _ in _NAMES.findall(attributes) if attributes else ():
-        if kind.lower() in ("class", "id"):
-            for name in value.strip("\"'").lower().split():
-                parts = re.split(r"[_-]+", name)
-                if name in SIDE_WHOLE_NAMES or SIDE_NAMES.intersection(parts) and not LAYOUT_PARTS.intersection(parts):
-                    return True
-    return False
+    hidden = "hidden" in attributes or re.search(r"display\s*:\s*none", attributes.get("style", ""))
+    return tag in SIDE_ELEMENTS or bool(hidden) or attributes.get("role") in SIDE_ROLES
+
+
+def _named_side(attributes: dict[str, str]) -> float:
+    """1 if a class or the id names what never belongs to a text, 0.5 for other side matter."""
+    level = 0.0
+    for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
+        parts = re.split(r"[_-]+", name)
+        if not LAYOUT_PARTS.intersection(parts):
+            level = max(level, 1.0 * bool(FOREIGN_NAMES.intersection(parts)), 0.5 * bool(SIDE_NAMES.intersection(parts)))
+        if name in SIDE_WHOLE_NAMES:
+            level = max(level, 0.5)
+    return level
 
 
 def blocks(page: str) -> list[Block]:
@@ -187,12 +199,12 @@ def blocks(page: str) -> list[Block]:
         closing, name, attributes = match.group(2, 3, 4)
         if not name:
             continue
-        name = name.lower()
+        name, attributes = name.lower(), _attributes("" if closing else attributes)
         if name == "br":
             add(" ")
         elif name == "a":
             links = 0 if closing else 1
-        elif name in INLINE and not (attributes and not closing and (_is_side(name, attributes) or _is_named_side(attributes))):
+        elif name in INLINE and not (attributes and (_is_side(name, attributes) or _named_side(attributes) == 1)):
             if closing and open_tags and open_tags[-1].tag == name:
                 finish()
                 opened[open_tags.pop().tag] -= 1
@@ -208,10 +220,10 @@ def blocks(page: str) -> list[Block]:
                     opened[open_tags.pop().tag] -= 1
             elif name not in VOID:
                 whole = name in ("html", "body")
-                main = name in ARTICLE_ELEMENTS or "articlebody" in attributes.lower() or 'role="main"' in attributes.lower()
+                main = name in ARTICLE_ELEMENTS or attributes.get("itemprop") == "articlebody" or attributes.get("role") == "main"
                 opened[name] += 1
                 parent = open_tags[-1] if open_tags else None
-                element = Element(name, parent, _is_side(name, attributes), not whole and _is_named_side(attributes), main)
+                element = Element(name, parent, _is_side(name, attributes), 0.0 if whole else _named_side(attributes), main)
                 open_tags.append(element)
                 elements.append(element)
                 if main and name != "article":
@@ -223,10 +235,14 @@ def blocks(page: str) -> list[Block]:
     longest = max(articles, key=lambda e: e.words, default=None)
     if longest and longest.words > free:
         longest.mark_enclosing()
+    sides: dict[Element | None, float] = {None: 0.0}
     for element in elements:  # parents come first
-        element.in_side = element.side or element.named and not element.encloses or bool(element.parent and element.parent.in_side)
+        within = element.parent and element.parent.in_article
+        named = 0.0 if element.encloses or not element.named else element.named if within else 1.0
+        sides[element] = max(float(element.side), named, sides[element.parent])
+    long = {(around.parent, around.tag) for block, around in found if block.words >= 15 and block.linked < 0.3 * block.words}
     for block, around in found:
-        block.side = around.in_side
+        block.side, block.beside_long = sides.get(around, 0.0), (around.parent, around.tag) in long
     return [block for block, _ in found]
 
 
@@ -234,8 +250,8 @@ def features(found: list[Block]) -> np.ndarray:
     """A row for each block, in the order of the columns of ``LABELLED``."""
     own = np.array([(b.words, b.linked / b.words) for b in found], float).reshape(-1, 2)
     around = np.pad(own, ((1, 1), (0, 0)))
-    marked = any(b.article and not b.side for b in found)
-    place = np.array([(b.side, b.article if marked else 0.5) for b in found], float).reshape(-1, 2)
+    marked = any(b.article and b.side < 1 for b in found)
+    place = np.array([(b.side, b.article, 0) if marked else (b.side, 0.5, b.beside_long) for b in found], float).reshape(-1, 3)
     return np.hstack([own, around[:-2], around[2:], place])
 
 
@@ -269,7 +285,7 @@ class DecisionTree:
 def block_classifier() -> DecisionTree:
     table = np.array(LABELLED, float)
     # Pages that mark their article are the most common, so their blocks count more.
-    table = np.repeat(table, np.where(table[:, -2] == 0.5, 1, MARKED_WEIGHT), axis=0)
+    table = np.repeat(table, np.where(table[:, -3] == 0.5, 1, MARKED_WEIGHT), axis=0)
     return DecisionTree(table[:, :-1], table[:, -1])
 
 
@@ -281,7 +297,7 @@ def main_text(page: str | None) -> str:
     found = blocks(page or "")
     if not found:
         return ""
-    return "\n\n".join(b.text for b, kept in zip(found, block_classifier().predict(features(found))) if kept)
+    return "\n\n".join(b.text for b, kept in zip(found, block_classifier().predict(features(found))) if kept and b.side < 1)
 
 
 def main_text_column(page: Column | str) -> Column:

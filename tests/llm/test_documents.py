@@ -120,3 +120,30 @@ def test_names_of_a_layout_do_not_hide_the_article(body, wrapper, article):
         f'<div class="sidebar"><p>{LONG} aside</p></div></div><div id="comments">{comment * 3}</div></body></html>'
     )
     assert main_text.main_text(page) == f"{LONG}\n\n{LONG} end"
+
+
+def page_builder(text):
+    return f'<div class="elementor-widget"><div class="widget-container">{text}</div></div>'
+
+
+@pytest.mark.parametrize("element", ["article", "div"])
+@pytest.mark.parametrize("part", [
+    page_builder(f"<p>{LONG} more</p>"), f'<p aria-hidden="false">{LONG} more</p>', f'<p title="hidden truth" data-state=hidden>{LONG} more</p>',
+    f'<p data-id="share-1">{LONG} more</p>', f'<p data-class="comments">{LONG} more</p>',
+])
+def test_attributes_and_names_that_do_not_hide_text(element, part):
+    page = f"<nav><a href='/'>Home</a></nav><{element}><p>{LONG}</p>{part}<p>Only five words stand here.</p></{element}><div>&copy; Some Company</div>"
+    assert main_text.main_text(page) == f"{LONG}\n\n{LONG} more\n\nOnly five words stand here."
+
+
+def test_length_and_links_tell_within_an_article():
+    """Parts named like side matter stay if they read like text; adverts and comments go."""
+    parts = f"""<div class="related"><p>{LONG} related</p></div><div class="share-bar">Share this</div>
+    <div class="related"><a href="a">{LONG} elsewhere</a></div><div class="ad-slot">{LONG} buy</div><div hidden>{LONG}</div>
+    <div id="comments"><p>{LONG} says a reader</p></div>"""
+    assert main_text.main_text(f"<article><p>{LONG}</p>{parts}<p>The end.</p></article>") == f"{LONG}\n\n{LONG} related\n\nThe end."
+
+
+def test_a_page_made_of_widgets_only():
+    page = "<body>" + page_builder("<h2>Title</h2>") + page_builder(f"<p>{LONG}</p><p>{LONG}</p><p>The end.</p>") + "</body>"
+    assert main_text.main_text(page) == f"Title\n\n{LONG}\n\n{LONG}\n\nThe end."
