@@ -89,7 +89,8 @@ def batch_tuples(lines: DataFrame) -> DataFrame:
     return norm.groupBy(*DATA_COLUMNS).agg(F.min("file_name").alias("source_file_name"))
 
 
-def _null_safe_key(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
+def null_safe_key(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
+    """The join condition that all ``cols`` agree, nulls being equal."""
     cond = None
     for c in cols:
         part = left[c].eqNullSafe(right[c])
@@ -117,7 +118,7 @@ def missing_from(batch: DataFrame, target: DataFrame, cols: Sequence[str] = DATA
         days = broadcast_if_small(days)
         t = t.join(days, t["date"].eqNullSafe(days["date"]), "left_semi")
     t = t.distinct()
-    return batch.join(t, _null_safe_key(batch, t, cols), "left_anti")
+    return batch.join(t, null_safe_key(batch, t, cols), "left_anti")
 
 
 def stamp(rows: DataFrame, load_time: Column | None = None) -> DataFrame:
@@ -131,28 +132,35 @@ def new_rows(lines: DataFrame, target: DataFrame, load_time: Column | None = Non
     return stamp(missing_from(batch_tuples(lines), target), load_time)
 
 
-QUARANTINE_SCHEMA = "file_name string, line_no int, raw_date string, reason string"
-
-
-def _occurrences(refused: DataFrame) -> DataFrame:
-    """Refused lines, each once.  Lines without a number cannot be told apart by place,
-    so equal ones of a file are counted, and the count is part of what names them."""
-    line = ["file_name", "line_no", "raw_date", "reason"]
-    numbered = refused.where("line_no is not null").dropDuplicates(["file_name", "line_no"]).select(*line, F.lit(1).alias("n"))
-    unnumbered = refused.where("line_no is null").groupBy(*line).agg(F.count("*").cast("int").alias("n"))
-    return numbered.union(unnumbered).select(*line, F.explode(F.sequence(F.lit(1), F.col("n"))).alias("occurrence"))
-
-
-def quarantine(spark: SparkSession, lines: DataFrame, quarantine_path: str) -> None:
-    """Appends the refused lines of ``lines`` that the quarantine table does not hold
-    yet (matched on file and line, or on the text of lines without a number), so reloading a batch adds no second copy."""
-    refused = _occurrences(rejected_rows(lines))
+def append_missing(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Appends the rows whose ``keys`` (nulls equal) the table at ``path`` lacks, which it
+    creates if need be.  ``rows`` must not repeat a key, so a rerun adds nothing."""
     try:
-        held = _occurrences(spark.read.parquet(quarantine_path))
-        refused = refused.join(held, _null_safe_key(refused, held, held.columns), "left_anti")
+        held = spark.read.parquet(path).select(*keys).distinct()
+        rows = rows.join(held, null_safe_key(rows, held, keys), "left_anti")
     except AnalysisException:
         pass
-    refused.drop("occurrence").write.mode("append").parquet(quarantine_path)
+    rows.write.mode("append").parquet(path)
+
+
+def quarantine(spark: SparkSession, lines: DataFrame, quarantine_path: str) -> None:
+    """Appends the refused lines of ``lines`` that the quarantine table does not hold yet.
+
+    Beside the raw date and the reason it keeps the whole ``line`` as JSON.  Lines with the
+    same file, number and text are one line, read twice.  Lines without a number can't be
+    told apart by place, so equal ones of a file are counted by ``occurrence``.
+    """
+    place = ["file_name", "line_no", "raw_date", "reason", "line"]
+    line = F.to_json(F.struct(*RAW_FIELDS), {"ignoreNullFields": "false"})
+    refused = lines.where(~parsing.date_is_valid(F.col("date"))).select(
+        "file_name", "line_no", F.col("date").alias("raw_date"), F.lit(INVALID_DATE).alias("reason"), line.alias("line")
+    )
+    times = F.when(F.col("line_no").isNull(), F.count("*")).otherwise(1).cast("int")
+    counted = refused.groupBy(*place).agg(times.alias("n"))
+    append_missing(
+        spark, counted.select(*place, F.explode(F.sequence(F.lit(1), F.col("n"))).alias("occurrence")), quarantine_path,
+        ["file_name", "line_no", "line", "occurrence"],
+    )
 
 
 def append_new(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,17 +56,20 @@ def clean_dataset(facts: DataFrame) -> DataFrame:
     return with_row_kpis(rows)
 
 
-def clean_export_records(records: DataFrame) -> DataFrame:
+def clean_export_records(records: DataFrame, distinct: Observation | None = None, complete: Observation | None = None) -> DataFrame:
     """Modelling-ready rows from export records, whose fields are all text.
 
     The same steps as ``clean_dataset``, on text: null and '' are one value, records
     without a real date go, and a measure that is no plain or exponent number is 0.
     Infinite measures, written or too large for a double, drop the record, so every
-    measure is finite.
+    measure is finite.  Once the result is computed, the two observations report as ``rows``
+    how many were left after removing repeats and after dropping incomplete records.
     """
     rows = records.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in DATA_COLUMNS]).distinct()
+    rows = rows.observe(distinct or Observation("distinct_records"), F.count("*").alias("rows"))
     for c in REQUIRED:
         rows = rows.where(~is_blank(F.col(c)))
+    rows = rows.observe(complete or Observation("complete_records"), F.count("*").alias("rows"))
     rows = rows.withColumns({c: F.when(is_blank(F.col(c)), F.lit(UNKNOWN)).otherwise(F.col(c)) for c in FILLED_DIMENSIONS})
     rows = rows.withColumn("date", parsing.parse_load_date(F.col("date"))).where("date is not null")
 
@@ -149,11 +152,12 @@ def distinct_counts(df: DataFrame, cols: Sequence[str], name: str = "distinct_co
     one shuffle keyed on the pair, so the work spreads over every distinct value
     rather than one task per column.
     """
-    pairs = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in cols])
-        ).alias("p")
-    ).select("p.*")
+    def text(c: str) -> Column:
+        # Two instants may have the same local time when clocks go back.
+        value = F.unix_micros(c) if isinstance(df.schema[c].dataType, T.TimestampType) else F.col(c)
+        return value.cast("string").alias("v")
+
+    pairs = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), text(c)) for c in cols])).alias("p")).select("p.*")
     counted = (
         pairs.where(F.col("v").isNotNull()).distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias(name))
     )

@@ -7,9 +7,7 @@ views; the tests compare both.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from adlens.operators import kpis, quality
 from adlens.schema import DATA_COLUMNS, FACT_COLUMNS, MEASURES
@@ -37,21 +35,28 @@ def segment_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpis.segment_kpis(tables.facts(spark, base_dir))
 
 
-def monthly_kpi_cube(spark: SparkSession, base_dir: str, saved_under: str | None = None) -> DataFrame:
-    """The monthly KPI table that dashboards read, saved and read back.
+def monthly_kpi_cube(spark: SparkSession, base_dir: str, table: str = "monthly_kpi_cube") -> DataFrame:
+    """The monthly KPI table that dashboards read, saved as the catalog table ``table``.
 
-    Every run writes a folder of its own under ``saved_under`` (by default in the
-    session's shared folder), named by time: the newest holds the table's rows, so a
-    rerun leaves no second copy in it and readers never see half a table.
+    Every run writes its rows to a new folder and then points the table at it, so a rerun
+    replaces them and readers never see two copies or half a table.
     """
-    path = f"{saved_under or new_path(spark, 'tables/monthly_kpi_cube')}/saved={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
+    path = new_path(spark, "tables/monthly_kpi_cube")
     kpis.monthly_cube(tables.facts(spark, base_dir)).write.parquet(path)
-    return spark.read.parquet(path)
-
-
-def clean_export_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Modelling-ready rows straight from the delivered export files."""
-    return quality.clean_export_records(exports.parse_exports(tables.export_files(spark, base_dir)))
+    saved = spark.read.parquet(path)
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in saved.schema)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
+    return saved
+
+
+def clean_export_files(
+    spark: SparkSession, base_dir: str, distinct: Observation | None = None, complete: Observation | None = None
+) -> DataFrame:
+    """Modelling-ready rows straight from the delivered export files.  The observations
+    report the rows left without repeats and without incomplete records."""
+    return quality.clean_export_records(exports.parse_exports(tables.export_files(spark, base_dir)), distinct, complete)
 
 
 def trend_table(spark: SparkSession, base_dir: str) -> DataFrame:

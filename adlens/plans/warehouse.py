@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.models import serving
-from adlens.operators import features, ingest
+from adlens.operators import features, file_loads, ingest
 from adlens.schema import FACT_SCHEMA
 from adlens.session import new_path, shared_dir
 
@@ -39,6 +39,20 @@ def csv_ingest(
     return ingest.append_new(spark, lines, target_path, staging, quarantine_path=held)
 
 
+def load_export_files(
+    spark: SparkSession, files: DataFrame, target_path: str, staging_root: str | None = None, quarantine_path: str | None = None
+) -> DataFrame:
+    """Loads delivered CSV files into the fact table at ``target_path`` and reports per file
+    what became of its records: refused, known before, repeated within the load, or appended.
+
+    Refused records go to ``quarantine_path`` (by default ``<target>_refused_records``).
+    See ``adlens.operators.file_loads`` for which of several equal records counts as new.
+    """
+    staging = staging_root or f"{shared_dir(spark)}/staging"
+    held = quarantine_path or f"{target_path.rstrip('/')}_refused_records"
+    return file_loads.load_export_files(spark, files, target_path, staging, held)
+
+
 def _ddl() -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in FACT_SCHEMA.fields)
 

@@ -126,6 +126,14 @@ def test_numeric_fields(spark, payloads):
     assert (6, None) not in got
 
 
+def test_json_numbers_keep_their_value_however_written(spark):
+    written = ["1e7", "1e-5", "4000.0", "-0.25E+2", '"1e3"', "true", "null", '"NaN"', "12345678901234567890", '{"a": 7}']
+    items = ", ".join(f'{{"spend": {w}, "impressions": 1}}' for w in written)
+    df = spark.createDataFrame([(1, f'{{"instances": [{items}]}}')], "request_id long, payload string")
+    got = [r["spend_num"] for r in scoring.numeric_fields(df).orderBy("item_no").collect()]
+    assert got == [1e7, 1e-5, 4000.0, -25.0, 13.0, None, None, None, 12345678901234567890.0, 7.0]
+
+
 def test_unseen_labels_code_minus_one(spark, payloads):
     codes = spark.createDataFrame(
         [("platform", "Meta", 0), ("account", "acc2", 0), ("country", "US", 0), ("device", "desktop", 0)],
