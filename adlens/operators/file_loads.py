@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.operators.ingest import INVALID_DATE, append_missing, missing_from, normalize_raw, null_safe_key, stamp
+from adlens.operators.ingest import INVALID_DATE, append_missing, append_rows, missing_from, normalize_raw, null_safe_key, stamp
 from adlens.schema import DATA_COLUMNS
 from adlens.sources.exports import parse_exports
 
@@ -45,8 +45,9 @@ def load_export_files(spark: SparkSession, files: DataFrame, target_path: str, s
     per_file = records.where("valid").groupBy("file_id", *DATA_COLUMNS).agg(F.count("*").alias("n"), F.min(order).alias("first"))
     per_file = staged(per_file, "tuples")
     firsts = per_file.groupBy(*DATA_COLUMNS).agg(F.min("first").alias("first"))
-    new = staged(missing_from(firsts, spark.read.parquet(target_path)), "new")
-    stamp(new.withColumn("source_file_name", F.col("first.file_name")), started).write.mode("append").parquet(target_path)
+    target = spark.read.parquet(target_path)
+    new = staged(missing_from(firsts, target), "new")
+    append_rows(stamp(new.withColumn("source_file_name", F.col("first.file_name")), started), target_path, target)
 
     found = new.select(*DATA_COLUMNS, F.col("first.file_id").alias("first_file"))
     met = per_file.join(found, null_safe_key(per_file, found, DATA_COLUMNS), "left")

@@ -10,6 +10,7 @@ nothing further, because the anti join sees what an earlier run wrote.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import uuid
 from collections.abc import Sequence
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from adlens.functions import parsing
 from adlens.functions.text import strip_ws
 from adlens.operators.joins import broadcast_if_small
+from adlens.operators.monthly import MONTH, append_by_month, in_months, months_in
 from adlens.schema import COUNT_MEASURES, DATA_COLUMNS, DIMENSIONS, FACT_COLUMNS, RAW_FIELDS
 
 INVALID_DATE = "invalid_date"
@@ -98,27 +100,22 @@ def null_safe_key(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Col
     return cond
 
 
-def missing_from(batch: DataFrame, target: DataFrame, cols: Sequence[str] = DATA_COLUMNS) -> DataFrame:
-    """Rows of ``batch`` whose ``cols`` do not occur in ``target`` (nulls equal).
+def missing_from(batch: DataFrame, target: DataFrame, *more: DataFrame, cols: Sequence[str] = DATA_COLUMNS) -> DataFrame:
+    """Rows of ``batch`` whose ``cols`` occur in none of the target tables (nulls equal).
 
-    Only target rows dated on one of the batch's days (null included) can match, so
-    the target is first cut to those days by a semi join with the batch's distinct
-    dates.  That date list is bounded by the calendar span and is broadcast after a
-    check of its row count (so the cut is a map-side filter of the target), shuffled
+    Only target rows dated on one of the batch's days (null included) can match.  The
+    targets are first cut to the batch's months, which lets the scan skip the others even
+    if one line is years late, and then to its days by a semi join.  That list of days is
+    bounded by the calendar span and is broadcast after a check of its row count, shuffled
     beyond it.  The remaining rows are reduced to distinct tuples (repeats merge
     map-side, so a tuple stored many times does not land whole in one task) and meet
     the batch, itself distinct, in a shuffled anti join on the whole tuple.
     """
-    days = batch.select("date").distinct()
-    t = target.select(*cols)
-    if "date" in cols:
-        # As values the first and last day let the scan skip files and row groups.
-        first, last = days.agg(F.min("date"), F.max("date")).first()
-        t = t.where(F.col("date").isNull() | F.col("date").between(F.lit(first), F.lit(last)))
-        days = broadcast_if_small(days)
-        t = t.join(days, t["date"].eqNullSafe(days["date"]), "left_semi")
-    t = t.distinct()
-    return batch.join(t, null_safe_key(batch, t, cols), "left_anti")
+    months = months_in(batch)
+    held = functools.reduce(DataFrame.union, [in_months(t, months).select(*cols) for t in (target, *more)])
+    days = broadcast_if_small(batch.select("date").distinct())
+    held = held.join(days, held["date"].eqNullSafe(days["date"]), "left_semi").distinct()
+    return batch.join(held, null_safe_key(batch, held, cols), "left_anti")
 
 
 def stamp(rows: DataFrame, load_time: Column | None = None) -> DataFrame:
@@ -132,6 +129,14 @@ def new_rows(lines: DataFrame, target: DataFrame, load_time: Column | None = Non
     return stamp(missing_from(batch_tuples(lines), target), load_time)
 
 
+def append_rows(rows: DataFrame, path: str, target: DataFrame) -> None:
+    """Appends to the table at ``path``, read as ``target``, by month if it is stored so."""
+    if MONTH in target.columns:
+        append_by_month(rows, path)
+    else:
+        rows.write.mode("append").parquet(path)
+
+
 def append_missing(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Appends the rows whose ``keys`` (nulls equal) the table at ``path`` lacks, which it
     creates if need be.  ``rows`` must not repeat a key, so a rerun adds nothing."""
@@ -168,10 +173,10 @@ def append_new(
     lines: DataFrame,
     target_path: str,
     staging_root: str,
-    target_format: str = "parquet",
     quarantine_path: str | None = None,
 ) -> DataFrame:
-    """Appends the tuples of ``lines`` that the table at ``target_path`` lacks.
+    """Appends the tuples of ``lines`` that the table at ``target_path`` lacks.  The table may
+    be partitioned by month, which spares reading the others.
 
     The batch's distinct tuples are parsed once and written to a fresh staging
     folder under ``staging_root``; the cut of the target to the batch's days and the
@@ -183,13 +188,13 @@ def append_new(
     started = F.lit(dt.datetime.now(dt.timezone.utc))
     if quarantine_path:
         quarantine(spark, lines, quarantine_path)
-    target = spark.read.format(target_format).load(target_path)
+    target = spark.read.parquet(target_path)
     staging = f"{staging_root.rstrip('/')}/staging-{uuid.uuid4().hex}"
     batch_tuples(lines).write.mode("errorifexists").parquet(f"{staging}/tuples")
     tuples = spark.read.parquet(f"{staging}/tuples")
     stamp(missing_from(tuples, target), started).write.mode("errorifexists").parquet(f"{staging}/rows")
     appended = spark.read.parquet(f"{staging}/rows")
-    appended.write.mode("append").format(target_format).save(target_path)
+    append_rows(appended, target_path, target)
     return appended
 
 

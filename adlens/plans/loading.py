@@ -11,7 +11,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.operators import ingest
+from adlens.operators import ingest, monthly
+from adlens.session import new_path
 from adlens.sources import exports, tables
 
 
@@ -35,6 +36,12 @@ def infer_column_types(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.infer_column_types(tables.raw_lines(spark, base_dir))
 
 
+def compact_fact_table(spark: SparkSession, base_dir: str, root: str | None = None, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Stores the fact table by month in few files under ``root`` (by default a new folder)
+    and reports each month.  Run again with the same ``root``, it writes changed months only."""
+    return monthly.compact(tables.facts(spark, base_dir), root or new_path(spark, "tables/monthly_facts"), rows_per_file)
+
+
 def table_status(
     spark: SparkSession, base_dir: str, names: Sequence[str] = (tables.FACTS, "spend_archive")
 ) -> DataFrame:
@@ -166,3 +173,10 @@ UNION ALL SELECT 'spend_archive', FALSE, NULL
 def csv_export_read(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every record of the delivered export files as a raw line, numbered in its file."""
     return exports.parse_exports(tables.export_files(spark, base_dir))
+
+COMPACT_FACT_TABLE_SQL = """
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, COUNT(*) AS n_rows,
+  CAST(COALESCE(SUM(spend), 0) AS DECIMAL(38,9)) AS spend,
+  CAST(COALESCE(SUM(conversions), 0) AS BIGINT) AS conversions, CAST(1 AS INTEGER) AS files
+FROM spend_facts GROUP BY 1
+"""

@@ -2,49 +2,33 @@
 
 New files in a landing folder are read as a stream with an explicit all-text schema.
 Each micro-batch is parsed by the loader's rules, invalid-date lines are left out,
-repeats collapse, and the tuples the fact table lacks are written as that batch's
-load folder.  The fact table is the base table plus every load folder.
+repeats collapse, and the tuples that the fact table lacks are appended to the loads, a
+table partitioned by month.  The fact table is the base table plus the loads.
 
-A batch's rows are computed against the base and every *other* load folder, and its
-folder is overwritten as a whole, so a batch that is retried after a failure, or
-re-run after a restart from the checkpoint, writes the same rows again and nothing
-twice.  No watermark is used: late rows for old days load like any other.
+A batch looks for known tuples in its own months of both, so one that is retried after a
+failure, or re-run after a restart from the checkpoint, appends what is still missing and
+nothing twice.  The months bound the folders it opens, however many batches went before.
+No watermark is used: late rows for old days load like any other.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType, StructField, StructType
 
-from adlens.operators.ingest import batch_tuples, missing_from, rejected_rows, stamp
-from adlens.schema import FACT_COLUMNS, RAW_LINE_SCHEMA
-
-
-def _load_dir(loads_root: str, stream_id: str, batch_id: int) -> str:
-    """Batch numbers start again with every checkpoint, so the stream's id is part of
-    the name; the checkpoint keeps that id over restarts."""
-    return f"{loads_root}/batch={stream_id}-{batch_id:012d}"
+from adlens.operators.ingest import batch_tuples, missing_from, quarantine, stamp
+from adlens.operators.monthly import MONTH, append_by_month
+from adlens.schema import FACT_COLUMNS, FACT_SCHEMA, RAW_LINE_SCHEMA
 
 
 def read_loaded(spark: SparkSession, loads_root: str) -> DataFrame:
     """Every row the stream has appended, across all batches."""
-    return spark.read.parquet(loads_root).select(*FACT_COLUMNS)
+    return _loads(spark, loads_root).select(*FACT_COLUMNS)
 
 
-def _existing_loads(spark: SparkSession, loads_root: str, exclude: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(loads_root)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return []
-    out = []
-    for status in fs.listStatus(hadoop_path):
-        p = status.getPath()
-        name = p.getName()
-        full = f"{loads_root}/{name}"
-        if name.startswith("batch=") and full != exclude and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
-            out.append(full)
-    return out
+def _loads(spark: SparkSession, loads_root: str) -> DataFrame:
+    return spark.read.schema(StructType([*FACT_SCHEMA.fields, StructField(MONTH, DateType())])).parquet(loads_root)
 
 
 def incremental_ingest(
@@ -59,9 +43,8 @@ def incremental_ingest(
 ):
     """Starts the stream; processes every available file, then stops.
 
-    Refused lines of each batch go to ``quarantine_root/batch=N`` (by default beside
-    the load folders), overwritten as a whole like the batch's load folder.  Returns
-    the finished ``StreamingQuery``.  ``read_loaded`` gives what it wrote.
+    Refused lines go to the table at ``quarantine_root`` (by default beside the loads), each
+    once.  Returns the finished ``StreamingQuery``.  ``read_loaded`` gives what it wrote.
     """
     reader = spark.readStream.schema(RAW_LINE_SCHEMA).format(source_format)
     if files_per_batch:
@@ -69,18 +52,15 @@ def incremental_ingest(
     lines = reader.load(landing_dir)
     held_root = quarantine_root or f"{loads_root.rstrip('/')}_quarantine"
 
+    append_by_month(spark.createDataFrame([], FACT_SCHEMA), loads_root)  # a table to read from the first batch on
+
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        stream_id = spark.read.json(f"{checkpoint_dir}/metadata").first()["id"]
-        target_dir = _load_dir(loads_root, stream_id, batch_id)
-        rejected_rows(batch).write.mode("overwrite").parquet(_load_dir(held_root, stream_id, batch_id))
-        # The base table and every committed load folder but this batch's own.
-        known = spark.read.parquet(base_table, *_existing_loads(spark, loads_root, target_dir))
-        # The batch's tuples feed the day-list check and the anti join: parse them
-        # once.  A lost cached block is recomputed from the batch's files.
+        quarantine(spark, batch, held_root)
+        # The batch's tuples feed the lists of months and days and the anti join: parse
+        # them once.  A lost cached block is recomputed from the batch's files.
         tuples = batch_tuples(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            fresh = stamp(missing_from(tuples, known.select(*FACT_COLUMNS)))
-            fresh.write.mode("overwrite").parquet(target_dir)
+            append_by_month(stamp(missing_from(tuples, spark.read.parquet(base_table), _loads(spark, loads_root))), loads_root)
         finally:
             tuples.unpersist()
 
