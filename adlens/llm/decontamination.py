@@ -15,9 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adlens.session import ensure_rdd_checkpoint_dir
+
 #: An overlap is a leak if this share of words agrees in a stretch of this many words,
 #: or in the whole item if that is shorter.
 STRETCH, AGREEMENT = 16, 0.75
@@ -33,6 +35,8 @@ MASKS = {n: ("1" * n,) for n in range(1, LEAST_CHANGEABLE)} | {
 }
 #: Bits of the filter that tells tasks which hashes cannot occur in the benchmark.
 FILTER_BITS = 24
+#: Items compared with a document in one go, on average.
+ITEMS_AT_ONCE = 64
 #: Characters hashed together, which bounds memory on long texts.
 CHARS_AT_ONCE = 1 << 20
 
@@ -117,38 +121,50 @@ def _slots(hashes: np.ndarray) -> list[np.ndarray]:
     return [bits >> np.uint64(64 - FILTER_BITS), bits >> np.uint64(63 - 2 * FILTER_BITS) & np.uint64((1 << FILTER_BITS) - 1)]
 
 
-def seed_hits(texts: DataFrame, id_name: str, keep: np.ndarray | None = None, used: list[int] | None = None) -> DataFrame:
-    """The seeds of all windows of all texts: ``seed``, the id, ``place``, the number of
-    the window's first word, and ``masks``, their key.  Without ``used``, the keys to
-    look with, each text gets those for its length.  ``keep`` leaves out hashes that the
-    filter lacks."""
-
-    def hits_of(text: str | None) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-        words = word_hashes(text)
-        for masks in [masks_for(len(words))] if used is None else used:
-            hashes, places = seeds(words, masks)
-            if keep is not None:
-                first, second = _slots(hashes)
-                at = np.flatnonzero(keep[first] & keep[second])
-                if masks < LEAST_CHANGEABLE:  # the first of equal passages says it all
-                    at = at[np.unique(hashes[at], return_index=True)[1]]
-                hashes, places = hashes[at], places[at]
-            if len(hashes):
-                yield hashes, places, masks
+def _seed_hits(text: str | None, keep: np.ndarray | None = None, used: list[int] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Seed hashes and the places of their windows for each key of masks in ``used``, by
+    default the one for the text's length.  ``keep`` leaves out hashes that the filter lacks."""
+    words = word_hashes(text)
+    for masks in [masks_for(len(words))] if used is None else used:
+        hashes, places = seeds(words, masks)
+        if keep is not None:
+            first, second = _slots(hashes)
+            at = np.flatnonzero(keep[first] & keep[second])
+            if masks < LEAST_CHANGEABLE:  # the first of equal passages says it all
+                at = at[np.unique(hashes[at], return_index=True)[1]]
+            hashes, places = hashes[at], places[at]
+        if len(hashes):
+            yield hashes, places, masks
+
+
+def item_seeds(items: DataFrame) -> DataFrame:
+    """The seeds of all windows of the items: ``seed``, ``item``, ``place``, the number of the
+    window's first word, and ``masks``, their key."""
+
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for item, text in zip(batch["item"], batch["text"]):
+                for hashes, places, masks in _seed_hits(text):
+                    yield pd.DataFrame({"seed": hashes, "item": item, "place": places, "masks": masks})
+
+    return items.mapInPandas(found, "seed long, item long, place int, masks int")
+
+
+def documents_with_hits(texts: DataFrame, keep: np.ndarray, used: list[int]) -> DataFrame:
+    """The documents that share a seed with the benchmark, going by the filter, with these
+    ``hits``.  Most documents have none and go no further."""
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            hits = [(key, *hit) for key, text in zip(batch[id_name], batch["text"]) for hit in hits_of(text)]
-            if hits:
-                sizes = [len(h[1]) for h in hits]
-                yield pd.DataFrame({
-                    "seed": np.concatenate([h[1] for h in hits]),
-                    id_name: np.repeat([h[0] for h in hits], sizes),
-                    "place": np.concatenate([h[2] for h in hits]),
-                    "masks": np.repeat([h[3] for h in hits], sizes),
-                })
+            hits = [list(_seed_hits(text, keep, used)) for text in batch["text"]]
+            if any(hits):
+                yield batch[[bool(h) for h in hits]].assign(
+                    seeds=[np.concatenate([h[0] for h in one]) for one in hits if one],
+                    places=[np.concatenate([h[1] for h in one]).astype(np.int32) for one in hits if one],
+                )
 
-    return texts.mapInPandas(found, f"seed long, {id_name} long, place int, masks int")
+    hits = texts.mapInPandas(found, "doc long, text string, seeds array<long>, places array<int>")
+    return hits.select("doc", "text", F.arrays_zip(F.col("seeds").alias("seed"), F.col("places").alias("place")).alias("hits"))
 
 
 def is_leak(size: int, agreeing: int) -> bool:
@@ -171,18 +187,20 @@ def overlap(document: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, in
 
 def leaks(
     docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-    item_column: str = "item_id", item_text_column: str = "text",
+    item_column: str = "item_id", item_text_column: str = "text", least_words: int = 1,
 ) -> DataFrame:
     """Every document and benchmark item that share a passage, changed words allowed.
 
     Returns one row for each such pair with the id columns, ``first_word`` (where the
     best stretch begins, counted in the document's words), ``n_words`` and
     ``n_agreeing``.  Documents without a leak have no row.  Items of fewer than
-    ``LEAST_CHANGEABLE`` words are reported where they stand unchanged; null and empty
-    texts have no words.  Repeated rows count once.
+    ``LEAST_CHANGEABLE`` words are reported where they stand unchanged, and those of fewer
+    than ``least_words`` not at all: everyday words are in documents that never saw the
+    benchmark.  Null and empty texts have no words.  Repeated rows count once.
     """
+    ensure_rdd_checkpoint_dir(docs.sparkSession)
     items = benchmark.select(F.col(item_column).cast("long").alias("item"), F.col(item_text_column).alias("text")).where("item is not null")
-    known = seed_hits(items, "item")
+    known = item_seeds(items).where(F.col("masks") >= min(least_words, LEAST_CHANGEABLE))
     keep = np.zeros(1 << FILTER_BITS, bool)
     # At most as many distinct slots as the filter has bits, however large the benchmark.
     top, low = F.shiftrightunsigned("seed", 64 - FILTER_BITS), F.shiftrightunsigned("seed", 63 - 2 * FILTER_BITS)
@@ -191,23 +209,30 @@ def leaks(
 
     texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
     used = sorted(r["masks"] for r in known.select("masks").distinct().collect())
-    hits = seed_hits(texts, "doc", keep, used).drop("masks")
+    found = documents_with_hits(texts, keep, used).checkpoint()
+    hits = found.select("doc", F.inline("hits"))
     at = hits.join(known.select("seed", "item", F.col("place").alias("item_place")), "seed")
     placed = at.select("doc", "item", (F.col("place") - F.col("item_place")).alias("shift")).distinct()
-    placed = placed.join(items.withColumnRenamed("text", "item_text"), "item")
-    laid = placed.groupBy("doc").agg(F.collect_set(F.struct("item", "shift", "item_text")).alias("laid"))
+    # A document may share a passage with very many items, so they come in groups of a bounded size.
+    pairs = placed.groupBy("doc", "item").agg(F.collect_list("shift").alias("shifts"))
+    groups = F.ceil(F.count("*").over(Window.partitionBy("doc")) / ITEMS_AT_ONCE)
+    pairs = pairs.withColumn("group", F.pmod(F.xxhash64("item"), groups))
+    pairs = pairs.join(items.withColumnRenamed("text", "item_text"), "item")
+    laid = pairs.groupBy("doc", "group").agg(F.collect_set(F.struct("item", "shifts", "item_text")).alias("laid"))
 
     def verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc, text, found in zip(batch["doc"], batch["text"], batch["laid"]):
-                words, best = word_hashes(text), {}
-                for one in found:
-                    where = overlap(words, word_hashes(one["item_text"]), one["shift"])
+            for doc, text, candidates in zip(batch["doc"], batch["text"], batch["laid"]):
+                words = word_hashes(text)
+                for one in candidates:
+                    item = word_hashes(one["item_text"])
+                    if len(item) < least_words:
+                        continue
+                    where = max((overlap(words, item, shift) for shift in one["shifts"]), key=lambda w: (w[2], -w[0]))
                     if is_leak(*where[1:]):
-                        best[one["item"]] = max(best.get(one["item"], where), where, key=lambda w: (w[2], -w[0]))
-                rows += [(doc, item, *where) for item, where in best.items()]
+                        rows.append((doc, one["item"], *where))
             yield pd.DataFrame(rows, columns=["doc", "item", "first_word", "n_words", "n_agreeing"])
 
-    out = texts.join(laid, "doc").mapInPandas(verified, "doc long, item long, first_word int, n_words int, n_agreeing int")
+    out = found.select("doc", "text").join(laid, "doc").mapInPandas(verified, "doc long, item long, first_word int, n_words int, n_agreeing int")
     return out.distinct().withColumnsRenamed({"doc": id_column, "item": item_column})

@@ -4,6 +4,7 @@ rows.  All texts are made up for the tests."""
 import itertools
 import math
 import random
+import tempfile
 from collections import Counter
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from adlens.llm import chat, components, decontamination, katz, simhash, vector_search
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -211,3 +213,45 @@ def test_chat_logs_fold_into_final_turns_and_read_back(spark):
     assert got[1]["formatted"].count("<|im_end|>") == 2 and "[INST]" not in got[1]["formatted"]
     assert chat.read_back(got[2]["formatted"]) == [("a\nb", "")] and set(got) == {1, 2}
     assert chat.format_conversations(spark.createDataFrame([], schema)).count() == 0
+
+
+def plain_leaks(docs, items, least_words=1):
+    """All documents against all items at every place; texts here are lower case without punctuation."""
+    found = {}
+    for (doc, text), (item, wanted) in itertools.product(docs, items):
+        words, wanted = (text or "").split(), (wanted or "").split()
+        size = min(decontamination.STRETCH, len(wanted))
+        if size >= max(1, min(least_words, decontamination.STRETCH)) and len(wanted) >= least_words:
+            stretches = [(a, b) for a in range(len(words) - size + 1) for b in range(len(wanted) - size + 1)]
+            agreeing = [sum(x == y for x, y in zip(words[a : a + size], wanted[b : b + size])) for a, b in stretches]
+            if agreeing and decontamination.is_leak(size, max(agreeing)):
+                found[doc, item] = size, max(agreeing)
+    return found
+
+
+@pytest.mark.parametrize("least_words", [1, 5, 12])
+def test_leaks_match_a_comparison_of_everything(spark, monkeypatch, least_words):
+    monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", 3)
+    rng = random.Random(6)
+    vocabulary = [f"w{i}" for i in range(400)]
+    shared = rng.choices(vocabulary, k=20)
+    items = [(i, " ".join(rng.choices(vocabulary, k=n) + (shared if i % 2 else []))) for i, n in enumerate([3, 6, 9, 14, 20, 30] * 4)]
+    items += [(100, "yes"), (101, "w1 w2 w3 w4 w5"), (102, ""), (103, None), (104, "w1 w2 w3 w4 w5")]
+    docs = [(0, None), (1, ""), (2, "yes w7 w8"), (3, "so w1 w2 w3 w4 w5 w6"), (4, " ".join(shared)), (5, " ".join(rng.choices(vocabulary, k=300)))]
+    for i, (_, text) in enumerate(items[:24]):
+        words = [w if rng.random() > 0.1 else "changed" for w in text.split()]
+        docs.append((10 + i, " ".join(rng.choices(vocabulary, k=15) + words + rng.choices(vocabulary, k=15))))
+    table = spark.createDataFrame(docs + docs[:4], "doc_id long, text string").selectExpr("*", "doc_id as item_id", "'x' as hits", "1 as item")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    got = decontamination.leaks(table, bench, least_words=least_words).collect()
+    expected = plain_leaks(docs, items, least_words)
+    assert {(r["doc_id"], r["item_id"]): (r["n_words"], r["n_agreeing"]) for r in got} == expected and len(got) == len(expected)
+    assert ((2, 100) in expected) == (least_words == 1) and ((4, 1) in expected) and len(expected) > 40
+    assert decontamination.leaks(table.limit(0), bench, least_words=least_words).count() == 0
+
+
+def test_a_bare_answer_in_the_benchmark_removes_no_documents(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([(1, "Yes."), (2, "one two three four five six")], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "Yes, of course"), (2, "and one two three four five six"), (None, "yes")], "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.drop_leaks(spark, docs, folder).collect()} == {1, None}
