@@ -18,6 +18,8 @@ from adlens.sources.tables import read_table
 
 #: Least share of a document that its main language must have.
 MAIN_LANGUAGE_SHARE = 0.5
+#: Words that a benchmark item has at least for a document that holds it to go.
+LEAST_ITEM_WORDS = 5
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -37,13 +39,18 @@ def keep_one_of_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
     rows with the same id the one whose other columns, in their order, sort first."""
     copies = simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
     same_id = Window.partitionBy("doc_id").orderBy(*[c for c in docs.columns if c != "doc_id"])
-    kept = docs.join(copies, "doc_id", "left_anti").withColumn("nth_of_id", F.row_number().over(same_id))
-    return kept.where("nth_of_id = 1 or doc_id is null").select(docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti")
+    # The filter on nothing but the place lets Spark cut repeats before it shuffles them.
+    row = F.struct(*[F.col(c) for c in docs.columns]).alias("_row")
+    first = kept.where("doc_id is not null").select("doc_id", row, F.row_number().over(same_id).alias("_place")).where("_place = 1")
+    return first.select("_row.*").unionByName(kept.where("doc_id is null"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drops documents that hold passages of ``benchmark`` items."""
-    found = decontamination.leaks(docs, read_table(spark, base_dir, "benchmark")).select("doc_id").distinct()
+    """Drops documents that hold passages of ``benchmark`` items.  Items of a few words, such
+    as a bare "Yes.", stand in many clean documents and say nothing about them."""
+    benchmark = read_table(spark, base_dir, "benchmark")
+    found = decontamination.leaks(docs, benchmark, least_words=LEAST_ITEM_WORDS).select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(docs.columns)
 
 
