@@ -20,10 +20,14 @@ from pyspark.sql import functions as F
 
 from adlens.session import ensure_rdd_checkpoint_dir
 
-#: Vectors that the index is fitted on at most, and of them how many measure its recall.
-SAMPLE, PROBES = 8000, 250
-#: Vectors in a partition on average, and most partitions.
-PARTITION_ROWS, MAX_PARTITIONS = 4000, 256
+#: Vectors that the index is fitted on, at least and for each partition, and of them how
+#: many measure its recall.
+SAMPLE, SAMPLE_OF_PARTITION, PROBES = 8000, 32, 1000
+#: Vectors in a partition on average; fewest and most partitions.  Up to four million vectors
+#: the work grows in proportion; beyond, partitions get larger.
+PARTITION_ROWS, MIN_PARTITIONS, MAX_PARTITIONS = 4000, 8, 1024
+#: Vectors that a partition of a small table holds at least.
+LEAST_PARTITION_ROWS = 60
 #: Neighbours of each vector in the graph.
 GRAPH_NEIGHBOURS = 12
 #: Share of true neighbours that the probed partitions of sample queries must hold.
@@ -109,8 +113,15 @@ def balanced_partitions(near: np.ndarray, parts: int, seed: int = 3) -> np.ndarr
     return label
 
 
+def partitions_for(total: int) -> int:
+    """How many partitions, a power of two, a table of so many vectors gets."""
+    fewest = min(MIN_PARTITIONS, max(1, total // LEAST_PARTITION_ROWS))
+    return 1 << int(np.log2(np.clip(total / PARTITION_ROWS * 2**0.5, fewest, MAX_PARTITIONS)))
+
+
 def fit(sample: np.ndarray, longest: float, parts: int, k: int, seed: int = 5) -> Router:
-    """Cuts the sample's graph, trains the network on it and measures ``mass``."""
+    """Cuts the sample's graph, trains the network on it and measures ``mass`` by the
+    partitions that hold the ``k`` nearest of the sample."""
     rng = np.random.default_rng(seed)
     hidden = 128
     dims = sample.shape[1] + 1
@@ -121,16 +132,16 @@ def fit(sample: np.ndarray, longest: float, parts: int, k: int, seed: int = 5) -
     base, query = router.base(sample), router.query(sample)
     near = neighbour_graph(base, min(GRAPH_NEIGHBOURS, len(sample) - 1))
     label = balanced_partitions(near, parts)
-    wanted = np.zeros((len(sample), parts))
-    np.add.at(wanted, (np.arange(len(sample))[:, None], np.hstack([label[near], label[:, None]])), 1 / (near.shape[1] + 1))
-    rows, goal = np.vstack([base, query]), np.vstack([wanted, wanted])
+    around = np.hstack([label[near], label[:, None]])
+    rows = np.vstack([base, query])
     moments, steps = [(np.zeros_like(p), np.zeros_like(p)) for p in layers], 0
     for _ in range(25):
         order = rng.permutation(len(rows))
         for pick in (order[i : i + 128] for i in range(0, len(order), 128)):
             steps += 1
             x, inner = rows[pick], np.maximum(rows[pick] @ layers[0] + layers[1], 0)
-            error = (router.probabilities(x) - goal[pick]) / len(pick)
+            error = router.probabilities(x) / len(pick)
+            np.subtract.at(error, (np.arange(len(pick))[:, None], around[pick % len(sample)]), 1 / around.shape[1] / len(pick))
             back = (error @ layers[2].T) * (inner > 0)
             for p, g, (m, v) in zip(layers, (x.T @ back, back.sum(axis=0), inner.T @ error, error.sum(axis=0)), moments):  # Adam
                 m += 0.1 * (g - m)
@@ -193,14 +204,17 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, id_column: str = "
     schema = f"query_id long, rank int, {id_column} long, score double"
     if not total:
         return vectors.sparkSession.createDataFrame([], schema)
-    parts = 1 << int(np.clip(np.round(np.log2(total / PARTITION_ROWS)), 0, np.log2(MAX_PARTITIONS)))
+    parts = partitions_for(total)
+    size = max(SAMPLE, parts * SAMPLE_OF_PARTITION)
+    # The sample holds only its share of a query's nearest vectors; the next ones lie further off.
+    share = -(-k * min(size, total) // total)
 
     def fitted(rows: pd.DataFrame) -> pd.DataFrame:
         ordered = rows.sort_values("node")["v"]
-        return pd.DataFrame({"router": [pickle.dumps(fit(np.vstack(ordered.to_numpy()), longest, parts, k))]})
+        return pd.DataFrame({"router": [pickle.dumps(fit(np.vstack(ordered.to_numpy()), longest, parts, share))]})
 
     # The sample has a fixed bound, so one task holds it; only the network comes back.
-    sample = classes.select("node", "v").orderBy(F.xxhash64("node"), "node").limit(SAMPLE)
+    sample = classes.select("node", "v").orderBy(F.xxhash64("node"), "node").limit(size)
     router = pickle.loads(sample.groupBy().applyInPandas(fitted, "router binary").first()["router"])
 
     @F.pandas_udf("int")

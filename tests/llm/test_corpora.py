@@ -191,6 +191,29 @@ def test_nearest_vectors_against_brute_force(spark):
     assert few.count() == 6 and vector_search.nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_queries_look_into_few_partitions_and_find_their_neighbours():
+    """A table much larger than the sample, in loose groups."""
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=(300, 16))[rng.integers(0, 300, 24_000)] + 0.3 * rng.normal(size=(24_000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    sample, queries = vectors[:4000], vectors[::120]
+    k, parts = 20, 32
+    router = vector_search.fit(sample, float(np.linalg.norm(vectors, axis=1).max()), parts, -(-k * len(sample) // len(vectors)))
+    filed = router.partition(vectors)
+    router.sizes = np.bincount(filed, minlength=parts)
+    assert router.sizes.max() < 6 * len(vectors) / parts
+    scores = queries @ vectors.T
+    nearest = np.argpartition(-scores, k, axis=1)[:, :k]
+    probed = router.probe(queries, k + 1)
+    searched = np.mean([router.sizes[p].sum() for p in probed]) / len(vectors)
+    recall = np.mean([np.isin(filed[n], p).mean() for n, p in zip(nearest, probed)])
+    assert recall >= 0.9 and searched <= 0.1, (recall, searched)
+
+
+def test_partitions_grow_with_the_table():
+    assert [vector_search.partitions_for(n) for n in (1, 100, 500, 2000, 51_000, 1_000_000, 4_000_000)] == [1, 1, 8, 8, 16, 256, 1024]
+
+
 def test_of_many_equally_near_vectors_the_smallest_ids_are_found(spark):
     vectors = [[float(i in ones) for i in range(16)] for ones in itertools.combinations(range(16), 3)]
     random.Random(3).shuffle(vectors)
