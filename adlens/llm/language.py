@@ -24,8 +24,8 @@ SLOTS = 1 << SLOT_BITS
 #: Probability that a triple is any one at random.  It is the same in each language, so
 #: odd text does not fall to the one with the fewest texts.
 ANY_TRIPLE = 1e-3
-#: Triples in a window, rounds of expectation-maximisation, most languages in one text.
-WINDOW, ROUNDS, MAX_LANGUAGES = 32, 15, 4
+#: Triples in a window, and rounds of expectation-maximisation.
+WINDOW, ROUNDS = 32, 15
 #: Neighbouring triples overlap, so their log likelihoods count for a third.
 OVERLAP = 3
 #: What a further language must gain in log likelihood, per logarithm of the windows.
@@ -92,16 +92,17 @@ class LanguageModel:
         alone = windows.sum(axis=0, dtype=np.float64)
         best = int(alone.argmax())
         sure = float(1 / np.exp(np.maximum(alone - alone[best], -700)).sum())
-        chosen, shares, fit = [best], np.ones(1), alone[best]
-        top = windows.max(axis=1, keepdims=True)
-        if top.sum(dtype=np.float64) - fit > PENALTY:  # else no mixture can gain enough
-            likelihood, base = np.exp(windows - top), top.sum(dtype=np.float64)
+        # From the likeliest language of each window down, as far as 32-bit numbers hold it.
+        behind = np.maximum(windows - windows.max(axis=1, keepdims=True), -80)
+        chosen, shares, fit = [best], np.ones(1), behind[:, best].sum(dtype=np.float64)
+        if -fit > PENALTY:  # else no mixture can gain enough
+            likelihood = np.exp(behind)
             order = np.argsort(-self._proportions(likelihood)[0], kind="stable")
-            for n in range(2, min(MAX_LANGUAGES, len(order)) + 1):
+            for n in range(2, len(order) + 1):
                 found, gained = self._proportions(likelihood[:, order[:n]])
-                if base + gained - fit <= PENALTY * (n - len(chosen)) * np.log(len(windows) + 1):
+                if gained - fit <= PENALTY * (n - len(chosen)) * np.log(len(windows) + 1):
                     break
-                chosen, shares, fit = order[:n].tolist(), found, base + gained
+                chosen, shares, fit = order[:n].tolist(), found, gained
         main = int(shares.argmax())
         score = sure if len(chosen) == 1 else float(shares[main])
         return self.names[chosen[main]], score, [self.names[i] for i in chosen], shares.tolist()

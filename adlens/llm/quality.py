@@ -69,11 +69,17 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def train(texts: list[str | None], labels: np.ndarray, epochs: int = 10, rate: float = 0.01, seed: int = 7) -> ByteNetwork:
+def training_chunks(text: str | None) -> np.ndarray:
+    """Evenly spaced chunks of a text, all of them if there are few."""
+    chunks = chunks_of(text)
+    return chunks[np.linspace(0, len(chunks) - 1, min(len(chunks), TRAIN_CHUNKS)).astype(int)]
+
+
+def train(texts: list[str | None] | list[np.ndarray], labels: np.ndarray, epochs: int = 10, rate: float = 0.01, seed: int = 7) -> ByteNetwork:
     """Fits the network by gradient steps on one document's chunks after another.
 
-    Both labels weigh the same.  Of a long document ``TRAIN_CHUNKS`` evenly spaced
-    chunks are used; scoring uses all.  With one label only, or no rows, the network
+    Both labels weigh the same.  Documents are given as texts or as their
+    ``training_chunks``; scoring uses all chunks.  With one label only, or no rows, the network
     gives that label's share (a half without rows) for every text.
     """
     rng = np.random.default_rng(seed)
@@ -86,7 +92,7 @@ def train(texts: list[str | None], labels: np.ndarray, epochs: int = 10, rate: f
         net.weights[:] = 0
         net.offset = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
         return net
-    chunks = [(c := chunks_of(t))[np.linspace(0, len(c) - 1, min(len(c), TRAIN_CHUNKS)).astype(int)] for t in texts]
+    chunks = [t if isinstance(t, np.ndarray) else training_chunks(t) for t in texts]
     weigh = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
     params = [net.filters, net.bias, net.weights, np.zeros(1, np.float32)]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
@@ -123,13 +129,20 @@ def train_on(
     """Fits the network to a bounded sample of the documents that ``labels`` marks 0 or 1.
 
     Of each label the ``TRAIN_DOCS`` rows whose ids hash lowest are used, so the same
-    tables always give the same model.  Only these few ids are sent to the documents.
+    tables always give the same model.  Only these few ids are sent to the documents, and
+    only the chunks used, at most 4 KB each, come back.
     """
+
+    @F.pandas_udf("binary")
+    def cut(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: training_chunks(text).tobytes())
+
     named = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label"))
     samples = [named.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(TRAIN_DOCS) for label in (0, 1)]
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    rows = sorted(texts.join(F.broadcast(samples[0].union(samples[1])), "id").collect(), key=lambda r: (r["id"], r["label"]))
-    return train([r["text"] for r in rows], np.array([r["label"] for r in rows]))
+    sampled = texts.join(F.broadcast(samples[0].union(samples[1])), "id").select("id", "label", cut("text").alias("chunks"))
+    rows = sorted(sampled.collect(), key=lambda r: (r["id"], r["label"], r["chunks"]))
+    return train([np.frombuffer(r["chunks"], np.uint8).reshape(-1, CHUNK) for r in rows], np.array([r["label"] for r in rows]))
 
 
 def quality_column(text: Column | str, network: ByteNetwork) -> Column:

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -72,6 +73,26 @@ def test_language_mixtures(spark):
     assert language.train_on(spark.createDataFrame([], "text string, lang string")).detect("abc")[0] == "und"
 
 
+def test_a_text_may_hold_more_than_four_languages(spark):
+    """Made-up languages, each with an alphabet of its own."""
+    alphabets = [[chr(first + i) for i in range(8)] for first in (0x61, 0x69, 0x71, 0x3B1, 0x430, 0x5D0)]
+    texts = [" ".join("".join(letters[(i * j) % 8] for j in range(1, 6)) for i in range(200)) for letters in alphabets]
+    model = language.train_on(spark.createDataFrame([(t, f"l{i}") for i, t in enumerate(texts)], "text string, lang string"))
+    for n in (1, 5, 6):
+        _, _, found, shares = model.detect(" ".join(texts[:n]))
+        assert set(found) == {f"l{i}" for i in range(n)} and sum(shares) == pytest.approx(1)
+
+
+def test_quality_model_learns_from_whole_texts_cut_on_the_way(spark):
+    docs = [(i, ("buy now! " if i % 2 else "a quiet day at the lake ") * (1 + i % 900)) for i in range(120)] + [(500, None), (501, "")]
+    labels = [(i, i % 2) for i, _ in docs] + [(900, 1)]
+    tables = spark.createDataFrame(docs, "doc_id long, text string").withColumn("label", F.lit("x")), spark.createDataFrame(labels, "doc_id long, quality int")
+    network = quality.train_on(*tables)
+    direct = quality.train([t for _, t in docs], np.array([i % 2 for i, _ in docs]))
+    assert network.score("a quiet day at the lake " * 50) < 0.5 < network.score("buy now! " * 50)
+    assert network.score("buy now! ") == pytest.approx(direct.score("buy now! "), abs=1e-5)
+
+
 def test_rare_languages_are_learned_and_take_nothing_from_common_ones(spark, monkeypatch):
     english = "the cat sat on the mat and then it went to the house with the others because of the weather "
     finnish = "kissa istui matolla ja sitten se meni taloon muiden kanssa koska ulkona oli huono sää "
