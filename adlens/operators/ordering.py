@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from adlens.session import ensure_rdd_checkpoint_dir
 
 _LOW_BITS = (1 << 33) - 1
+#: Rows over which a running aggregate is computed in one task.
+PIECE_ROWS = 100_000
 
 
 def number_rows(df: DataFrame, order: Sequence[str | Column], name: str = "position", within: str | None = None) -> DataFrame:
@@ -37,3 +39,26 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], name: str = "posit
     out = tagged.join(F.broadcast(offsets), keys)
     pos = F.col("_off") + F.col("_pos") - F.col("_first")
     return out.withColumn(name, pos.cast("long")).drop("_part", "_pos", "_first", "_off")
+
+
+def running(numbered: DataFrame, aggregates: dict[str, tuple[str, str]], position: str = "position", within: str | None = None) -> DataFrame:
+    """Adds running aggregates over rows that ``number_rows`` has numbered, the row itself
+    included: ``{"total": ("sum", "n")}`` adds the running sum of ``n`` as ``total``.
+    'sum', 'min' and 'max' are known; nulls are skipped.
+
+    Each piece of consecutive rows runs on its own and then takes in the aggregate of all
+    earlier pieces, so no window spans the whole table.
+    """
+    functions = {"sum": F.sum, "min": F.min, "max": F.max}
+    keys = [within] if within else []
+    rows = numbered.withColumn("_piece", F.floor(F.col(position) / PIECE_ROWS))
+    pieces = rows.groupBy(*keys, "_piece").agg(*[functions[how](c).alias(f"_{name}") for name, (how, c) in aggregates.items()])
+    earlier = Window.partitionBy(*keys or [F.lit(0)]).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.select(*keys, "_piece", *[functions[how](f"_{name}").over(earlier).alias(f"_{name}") for name, (how, _) in aggregates.items()])
+    inside = Window.partitionBy(*keys, "_piece").orderBy(position)
+    out = rows.withColumns({name: functions[how](c).over(inside) for name, (how, c) in aggregates.items()}).join(pieces, [*keys, "_piece"])
+    for name, (how, _) in aggregates.items():
+        here, before = F.col(name), F.col(f"_{name}")
+        both = {"sum": F.coalesce(here + before, here, before), "min": F.least(here, before), "max": F.greatest(here, before)}[how]
+        out = out.withColumn(name, both)
+    return out.select(*numbered.columns, *aggregates)

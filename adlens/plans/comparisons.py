@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.operators import kpis, periods
+from adlens.operators import kpis, periods, significance
 from adlens.sources import tables
 
 
@@ -45,6 +45,11 @@ def roas_change_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
     return periods.roas_change_drivers(tables.facts(spark, base_dir))
 
 
+def significant_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Campaigns whose daily ROAS really changed from May to June 2025."""
+    return significance.significant_changes(tables.facts(spark, base_dir))
+
+
 def compare_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     """May against June 2025 per platform, country and device."""
     return periods.compare_periods(

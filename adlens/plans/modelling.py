@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.operators import evaluation, features, quality, scoring
+from adlens.operators import drift, evaluation, features, quality, scoring
 from adlens.schema import DATA_COLUMNS, DIMENSIONS, SERVING_CATEGORICALS
 from adlens.sources import tables
 
@@ -80,6 +80,12 @@ def validate_score_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return scoring.validate_requests(tables.score_payloads(spark, base_dir))
 
 
+def scoring_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distance between the serving model's training rows and the valid items sent to it."""
+    items = validate_score_requests(spark, base_dir).where("valid")
+    return drift.scoring_drift(features.training_set(tables.facts(spark, base_dir)), items)
+
+
 def encode_for_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     codes = features.label_codes(features.training_set(tables.facts(spark, base_dir)), SERVING_CATEGORICALS)
     return scoring.encode_valid_items(validate_score_requests(spark, base_dir), codes)
