@@ -17,7 +17,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.llm.components import connected_components
@@ -93,8 +93,9 @@ def near_links(prints: DataFrame, max_distance: int = 3, segments: int = 2) -> D
         segment = F.lit(i).alias("segment")
         lookups.append(F.transform(keys, lambda k: F.struct(segment, k.alias("value"), (k == own).alias("filed"))))
     met = prints.select("node", "fingerprint", F.explode(F.concat(*lookups)).alias("at")).select("node", "fingerprint", "at.*")
-    bucket = Window.partitionBy("segment", "value")
-    met = met.select("*", F.count("*").over(bucket).alias("n"), F.max("filed").over(bucket).alias("used")).where("used and n > 1")
+    # Counted before the bucket's rows come together, so that a very large one can be split.
+    buckets = met.groupBy("segment", "value").agg(F.count("*").alias("n"), F.max("filed").alias("used")).where("used and n > 1")
+    met = met.join(buckets.drop("used"), ["segment", "value"])
     blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
     met = met.withColumn("block", F.pmod(F.xxhash64("fingerprint"), blocks).cast("int"))
     met = met.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
