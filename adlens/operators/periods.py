@@ -497,18 +497,21 @@ def roas_change_drivers(
     rows = facts.where(in_either_range(first_start, first_end, second_start, second_end)).withColumn("_period", label)
 
     def total(measure: str, period: str) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("_period") == period, F.col(measure))), F.lit(0)).cast("double")
+        return F.coalesce(F.sum(F.when(F.col("_period") == period, F.col(measure))), F.lit(0)).alias(f"{measure}_{period}")
 
-    sums = [total(m, p).alias(f"{m}_{p}") for m in ("spend", "conversions") for p in ("first", "second")]
+    sums = [total(m, p) for m in ("spend", "conversions") for p in ("first", "second")]
     segments = rows.groupBy(*by).agg(*sums)
-    overall = rows.agg(*[s.alias(f"all_{m}_{p}") for s, (m, p) in zip(sums, [(m, p) for m in ("spend", "conversions") for p in ("first", "second")])])
+    # Added up from the segments.  All four sums stay in one array, so that both uses of the
+    # segments need the same columns and Spark reads and shuffles the facts once.
+    names = [f"{m}_{p}" for m in ("spend", "conversions") for p in ("first", "second")]
+    overall = segments.agg(F.array(*[F.sum(name).cast("double") for name in names]).alias("_all"))
     r = attach_row(segments, overall)
     share, roas, part, whole = {}, {}, {}, {}
     for p in ("first", "second"):
-        revenue, spent = F.col(f"conversions_{p}") * REVENUE_PER_CONVERSION, F.col(f"all_spend_{p}")
+        revenue, spent = F.col(f"conversions_{p}") * REVENUE_PER_CONVERSION, F.col("_all")[names.index(f"spend_{p}")]
         share[p], part[p] = safe_ratio(F.col(f"spend_{p}"), spent), safe_ratio(revenue, spent)
         roas[p] = safe_ratio(revenue, F.col(f"spend_{p}"))
-        whole[p] = safe_ratio(F.col(f"all_conversions_{p}") * REVENUE_PER_CONVERSION, spent)
+        whole[p] = safe_ratio(F.col("_all")[names.index(f"conversions_{p}")] * REVENUE_PER_CONVERSION, spent)
     known = share["first"].isNotNull() & share["second"].isNotNull()
     shift = F.when(roas["first"].isNull(), F.lit(0.0)).otherwise((share["second"] - share["first"]) * (roas["first"] - whole["first"]))
     own = F.when(roas["first"].isNull(), part["second"] - part["first"] - share["second"] * whole["first"]).otherwise(

@@ -142,7 +142,7 @@ def _approximate_distinct(c: str) -> Column:
     and independent of order for many.  The sketch leaves out '', hence the prefix.
     """
     few = F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(c)), 12))
-    return F.when(few <= EXACT_SKETCH_VALUES, few).otherwise(F.approx_count_distinct(c, 0.01))
+    return F.when(few <= EXACT_SKETCH_VALUES, few).otherwise(F.approx_count_distinct(c, 0.025))
 
 
 def distinct_counts(df: DataFrame, cols: Sequence[str], name: str = "distinct_count") -> DataFrame:
