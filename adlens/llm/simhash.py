@@ -81,8 +81,6 @@ def near_links(prints: DataFrame, max_distance: int = 3, segments: int = 2) -> D
     no more than a tree within each bucket.
     """
     width = 64 // segments
-    # Each fingerprint becomes dozens of lookups, so even a few megabytes are spread over all tasks.
-    prints = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
     lookups = []
     for i, radius in enumerate(segment_radii(segments, max_distance)):
         if radius < 0:
