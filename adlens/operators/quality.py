@@ -129,20 +129,20 @@ def cardinality(df: DataFrame, approximate: bool = False) -> DataFrame:
     """Distinct non-null values per text column, exact or by HyperLogLog sketch."""
     cols = _text_columns(df)
     if approximate:
-        aggs = [_approximate_distinct(c).alias(f"approx_distinct__{c}") for c in cols]
+        few = df.agg(*[_few_distinct(c).alias(c) for c in cols]).first()
+        found = [F.lit(few[c]) if few[c] <= EXACT_SKETCH_VALUES else F.approx_count_distinct(c, 0.01) for c in cols]
+        aggs = [n.alias(f"approx_distinct__{c}") for c, n in zip(cols, found)]
         return _long_form(df.agg(*aggs), cols, ["approx_distinct"])
     return distinct_counts(df, cols, "distinct_count")
 
 
-def _approximate_distinct(c: str) -> Column:
-    """Distinct values from buffers that merge map-side and do not depend on row order.
-
-    One sketch lists its first values and so is exact while they are few, the other
-    keeps the largest hash of each slot; neither alone is both exact for few values
-    and independent of order for many.  The sketch leaves out '', hence the prefix.
+def _few_distinct(c: str) -> Column:
+    """Distinct values by a cheap sketch that lists its first values, so it is exact while
+    they are few.  For many it depends on the order of rows; those columns are counted again
+    by a sketch that keeps the largest hash of each slot.  Both merge map-side.  The sketch
+    leaves out '', hence the prefix.
     """
-    few = F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(c)), 12))
-    return F.when(few <= EXACT_SKETCH_VALUES, few).otherwise(F.approx_count_distinct(c, 0.025))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(c)), 12))
 
 
 def distinct_counts(df: DataFrame, cols: Sequence[str], name: str = "distinct_count") -> DataFrame:
