@@ -97,6 +97,15 @@ def test_no_row_at_a_time_python_in_table_queries(spark, small_dir):
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
+def groups_before_shuffle(df):
+    """Whether a task groups rows as it reads them, which takes memory for a whole file split."""
+    return "HashAggregate" in plan_text(df).rsplit("Exchange", 1)[1]
+
+
+def test_repeated_rows_are_removed_after_the_shuffle(spark, small_dir):
+    assert not groups_before_shuffle(profiling.dedupe_rows(spark, small_dir))
+
+
 def test_daily_rollup_aggregates_before_the_shuffle(spark, small_dir):
     text = plan_text(profiling.daily_kpis(spark, small_dir))
     assert text.count("HashAggregate") >= 2
