@@ -106,6 +106,10 @@ def test_repeated_rows_are_removed_after_the_shuffle(spark, small_dir):
     assert not groups_before_shuffle(profiling.dedupe_rows(spark, small_dir))
 
 
+def test_repeated_rows_are_counted_after_the_shuffle(spark, small_dir):
+    assert not groups_before_shuffle(profiling.duplicate_count(spark, small_dir))
+
+
 def test_daily_rollup_aggregates_before_the_shuffle(spark, small_dir):
     text = plan_text(profiling.daily_kpis(spark, small_dir))
     assert text.count("HashAggregate") >= 2
