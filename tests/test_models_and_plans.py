@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from adlens.models import boosting, serving
 from adlens.operators import evaluation, periods
-from adlens.plans import comparisons, profiling
+from adlens.plans import comparisons, modelling, profiling
 from adlens.sources import tables
 
 
@@ -110,6 +110,10 @@ def test_repeated_rows_are_counted_after_the_shuffle(spark, small_dir):
     assert not groups_before_shuffle(profiling.duplicate_count(spark, small_dir))
 
 
+def test_cleaning_removes_repeats_after_the_shuffle(spark, small_dir):
+    assert not groups_before_shuffle(modelling.calendar_features(spark, small_dir))
+
+
 def test_daily_rollup_aggregates_before_the_shuffle(spark, small_dir):
     text = plan_text(profiling.daily_kpis(spark, small_dir))
     assert text.count("HashAggregate") >= 2
