@@ -113,6 +113,7 @@ def test_repeated_rows_are_counted_after_the_shuffle(spark, small_dir):
 def test_cleaning_removes_repeats_after_the_shuffle(spark, small_dir):
     assert not groups_before_shuffle(modelling.calendar_features(spark, small_dir))
     assert not groups_before_shuffle(profiling.clean_dataset(spark, small_dir))
+    assert not groups_before_shuffle(profiling.standardize_features(spark, small_dir))
 
 
 def test_daily_rollup_aggregates_before_the_shuffle(spark, small_dir):
