@@ -92,3 +92,12 @@ def test_daily_stream_counts_each_tuple_once_across_restarts(spark):
     for d in want:
         assert got[d]["spend"] == want[d]["spend"] and got[d]["conversions"] == want[d]["conversions"]
     assert float(got["2025-05-01"]["spend"]) == 101.0
+
+
+def test_streamed_lines_are_parsed_by_every_core(spark):
+    """A batch of few files would otherwise be parsed by as few tasks."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    land(spark, folder, ROWS, "all")
+    parsed = ingest.normalize_raw(spark.readStream.schema(RAW_LINE_SCHEMA).parquet(folder))
+    plan = parsed._jdf.queryExecution().analyzed().toString()
+    assert f"Repartition {spark.sparkContext.defaultParallelism}, true" in plan
