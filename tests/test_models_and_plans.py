@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlens.models import boosting, serving
-from adlens.operators import evaluation, periods
+from adlens.operators import evaluation, periods, quality
 from adlens.plans import comparisons, modelling, profiling
 from adlens.sources import tables
 
@@ -135,3 +135,9 @@ def test_wide_comparison_is_one_row_even_when_empty(spark, small_dir):
     facts = tables.facts(spark, small_dir)
     rows = periods.compare_periods(facts, "1990-01-01", "1990-01-31", "1990-02-01", "1990-02-28").collect()
     assert len(rows) == 1 and rows[0]["spend_first"] == 0 and rows[0]["CAC_first"] is None
+
+
+def test_more_rows_are_grouped_in_more_tasks(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 100)
+    facts = tables.facts(spark, small_dir)
+    assert quality.clean_dataset(facts).rdd.getNumPartitions() == facts.count() // 100 + 1
