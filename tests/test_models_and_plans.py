@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlens.models import boosting, serving
-from adlens.operators import evaluation, periods, quality
+from adlens.operators import evaluation, ingest, periods, quality
 from adlens.plans import comparisons, modelling, profiling
+from adlens.schema import DATA_COLUMNS
 from adlens.sources import tables
 
 
@@ -141,3 +142,12 @@ def test_more_rows_are_grouped_in_more_tasks(spark, small_dir, monkeypatch):
     monkeypatch.setattr(quality, "ROWS_PER_TASK", 100)
     facts = tables.facts(spark, small_dir)
     assert quality.clean_dataset(facts).rdd.getNumPartitions() == facts.count() // 100 + 1
+
+
+def test_known_rows_are_found_without_sorting_the_whole_target(spark, small_dir):
+    facts = tables.facts(spark, small_dir)
+    some = facts.select(*DATA_COLUMNS).distinct().limit(50)
+    batch = some.union(some.withColumn("campaign", F.lit(None))).distinct().persist()
+    new = ingest.missing_from(batch, facts)
+    assert "ShuffledHashJoin" in plan_text(new)
+    assert new.count() == batch.exceptAll(facts.select(*DATA_COLUMNS).distinct()).count()
