@@ -142,6 +142,7 @@ def test_more_rows_are_grouped_in_more_tasks(spark, small_dir, monkeypatch):
     monkeypatch.setattr(quality, "ROWS_PER_TASK", 100)
     facts = tables.facts(spark, small_dir)
     assert quality.clean_dataset(facts).rdd.getNumPartitions() == facts.count() // 100 + 1
+    assert profiling.standardize_features(spark, small_dir).rdd.getNumPartitions() == facts.count() // 100 + 1
 
 
 def test_known_rows_are_found_without_sorting_the_whole_target(spark, small_dir):
