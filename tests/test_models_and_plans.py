@@ -145,6 +145,15 @@ def test_more_rows_are_grouped_in_more_tasks(spark, small_dir, monkeypatch):
     assert profiling.standardize_features(spark, small_dir).rdd.getNumPartitions() == facts.count() // 100 + 1
 
 
+def test_rows_are_not_sorted_to_be_gathered(spark, small_dir, monkeypatch):
+    """Beyond 200 partitions a task sorts the rows it writes and holds a whole file split."""
+    facts = tables.facts(spark, small_dir)
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", facts.count() // 300)
+    assert profiling.standardize_features(spark, small_dir).rdd.getNumPartitions() == 200
+    monkeypatch.setattr(quality, "MOST_ROWS_PER_TASK", facts.count() // 250)
+    assert quality.clean_dataset(facts).rdd.getNumPartitions() > 200
+
+
 def test_known_rows_are_found_without_sorting_the_whole_target(spark, small_dir):
     facts = tables.facts(spark, small_dir)
     some = facts.select(*DATA_COLUMNS).distinct().limit(50)
