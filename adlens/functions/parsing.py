@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from adlens.functions.dates import parse_strict_date
-from adlens.functions.text import WHITESPACE_CLASS, strip_ws
+from adlens.functions.text import WHITESPACE, strip_ws
 from adlens.schema import MONEY
 
 # A decimal or exponent number, with optional sign: '12', '-5.00', '.5', '1.', '1e3'.
@@ -19,7 +19,7 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # European grouping: dots between thousands and a decimal comma, '1.234,56'.
 EUROPEAN_PATTERN = r"^[0-9]{1,3}(\.[0-9]{3})+,[0-9]+$"
 # Leading white space, then a sign and digits: the integer prefix of a count field.
-INTEGER_PREFIX = "^" + WHITESPACE_CLASS + "*([+-]?[0-9]+)"
+INTEGER_PREFIX = f"^[{WHITESPACE}]*([+-]?[0-9]+)"
 
 
 def parse_count(raw: Column) -> Column:
@@ -28,8 +28,7 @@ def parse_count(raw: Column) -> Column:
     '20,082' -> 20082, '12abc' -> 12, '3.0' -> 3, '1e3' -> 1, '-1' -> -1;
     null, '' or no leading digits -> null.
     """
-    digits = F.regexp_extract(F.regexp_replace(raw, ",", ""), INTEGER_PREFIX, 1)
-    return F.when(digits != "", digits.try_cast("bigint"))
+    return F.regexp_extract(F.replace(raw, F.lit(",")), INTEGER_PREFIX, 1).try_cast("bigint")
 
 
 def parse_amount(raw: Column) -> Column:
@@ -40,13 +39,14 @@ def parse_amount(raw: Column) -> Column:
     '1e3' -> 1000, '-5.00' -> -5, white space only -> 0; '$120' or 'abc' -> null.
     """
     text = strip_ws(raw)
-    european = F.regexp_replace(F.regexp_replace(text, r"\.", ""), ",", ".")
-    plain = F.regexp_replace(text, ",", "")
-    candidate = F.when(text.rlike(EUROPEAN_PATTERN), european).otherwise(plain)
-    parsed = F.when(candidate == "", F.lit(0).cast(MONEY)).when(
-        candidate.rlike(NUMBER_PATTERN), candidate.try_cast(MONEY)
+    european = F.translate(text, ",.", ".")
+    plain = F.replace(text, F.lit(","))
+    parsed = (
+        F.when(text.rlike(EUROPEAN_PATTERN), european.try_cast(MONEY))
+        .when(plain == "", F.lit(0).cast(MONEY))
+        .when(plain.rlike(NUMBER_PATTERN), plain.try_cast(MONEY))
     )
-    return F.when(raw.isNull() | (raw == ""), F.lit(None).cast(MONEY)).otherwise(parsed)
+    return F.when(raw != "", parsed)
 
 
 def parse_load_date(raw: Column) -> Column:

@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlens.functions import parsing
-from adlens.functions.text import fold_text, strip_ws
+from adlens.functions.text import WHITESPACE, fold_text, strip_ws
+from adlens.operators import ingest
+from adlens.schema import RAW_FIELDS
 
 
 def one(spark, expr, value, schema="v string"):
@@ -61,6 +63,13 @@ def test_load_dates(spark, raw, valid, parsed):
     assert (got.isoformat() if got else None) == parsed
 
 
+def test_lines_are_parsed_without_rewriting_fields_by_patterns(spark):
+    """Replacing by patterns took most of the time of a load."""
+    lines = spark.createDataFrame([], f"file_name string, line_no int, {', '.join(f'{c} string' for c in RAW_FIELDS)}")
+    plan = ingest.batch_tuples(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace" not in plan
+
+
 def test_string_hash_matches_known_fingerprint(spark):
     key = "2025-05-01|Google|AcctA|Brand_Search|MX|Desktop|100|50|1000|4"
     assert one(spark, parsing.string_hash31, key) == "-912351610"
@@ -89,3 +98,10 @@ def test_strip_and_fold(spark):
     assert one(spark, strip_ws, "\t Google \n") == "Google"
     assert one(spark, fold_text, "Sé MAYO vs Junio Ñandú") == "se mayo vs junio nandu"
     assert one(spark, fold_text, None) is None
+
+
+def test_every_kind_of_white_space_is_stripped_outside_only(spark):
+    inner = f"a{WHITESPACE}b"
+    assert one(spark, strip_ws, WHITESPACE + inner + WHITESPACE) == inner
+    assert one(spark, strip_ws, "\u200bx\u200b") == "\u200bx\u200b"  # a zero-width space is none
+    assert one(spark, parsing.parse_count, WHITESPACE + "1,2 ") == 12
